@@ -25,6 +25,6 @@ def split_items(col: Column | str, sep: str = ",") -> Column:
     """Distinct, trimmed, lower-cased, non-empty entries of a separated list, sorted."""
     c = F.col(col) if isinstance(col, str) else col
     parts = F.split(F.coalesce(c, F.lit("")), sep)
-    cleaned = F.transform(parts, lambda x: F.lower(F.trim(x)))
+    cleaned = F.transform(parts, lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
     kept = F.filter(cleaned, lambda x: F.length(x) > 0)
     return F.array_sort(F.array_distinct(kept))
