@@ -146,61 +146,97 @@ class LogisticFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.linear_predictor(design)))
 
 
-def _information_and_score(data: DataFrame, cols: list[Column], y: Column, mu: Column,
-                           w: Column) -> tuple[np.ndarray, np.ndarray]:
-    """X'WX and X'(y - mu) in one aggregate."""
-    p = len(cols)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(w * cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(cols[i] * (y - mu)).alias(f"s_{i}"))
-    row = data.agg(*aggs).first()
-    info = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            info[i, j] = info[j, i] = row[f"xx_{i}_{j}"] or 0.0
-    return info, np.array([row[f"s_{i}"] or 0.0 for i in range(p)])
-
-
-def fit_logistic(df: DataFrame, design: dict[str, Column], y: Column, max_iter: int = 50,
-                 tol: float = 1e-10) -> LogisticFit:
-    """Maximum-likelihood logistic regression with an intercept, by Newton steps."""
-    terms = [INTERCEPT] + list(design)
-    xs = [F.lit(1.0)] + [c.cast("double") for c in design.values()]
+def fit_logistic_many(df: DataFrame, designs: list[dict[str, Column]], y: Column,
+                      max_iter: int = 50, tol: float = 1e-9) -> list[LogisticFit]:
+    """Fit several logistic regressions on the same rows at once.
+
+    Every Newton iteration is one aggregate that carries X'WX and X'(y - mu) of
+    all candidate models, so comparing m candidates costs one pass per
+    iteration rather than m. Rows with a null in any used column are left out.
+    """
+    used: dict[str, Column] = {}
+    for d in designs:
+        used.update(d)
     complete = y.isNotNull()
-    for c in design.values():
+    for c in used.values():
         complete = complete & c.isNotNull()
-    data = df.filter(complete).select(*[x.alias(f"_x{i}") for i, x in enumerate(xs)],
+    names = list(used)
+    data = df.filter(complete).select(*[used[n].cast("double").alias(f"_v{i}") for i, n in enumerate(names)],
                                       y.cast("double").alias("_y"))
-    cols = [F.col(f"_x{i}") for i in range(len(xs))]
+    index = {n: i for i, n in enumerate(names)}
+    cols_of = [[F.lit(1.0)] + [F.col(f"_v{index[n]}") for n in d] for d in designs]
     yc = F.col("_y")
-    beta = np.zeros(len(xs))
-    n = 0
+    betas = [np.zeros(len(c)) for c in cols_of]
+    active = [True] * len(designs)
+    iterations = 0
+
+    def eta_of(m: int) -> Column:
+        expr = F.lit(0.0)
+        for c, b in zip(cols_of[m], betas[m]):
+            expr = expr + c * F.lit(float(b))
+        return expr
+
     for _ in range(max_iter):
-        eta = F.lit(0.0)
-        for c, b in zip(cols, beta):
-            eta = eta + c * F.lit(float(b))
-        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        wts = mu * (F.lit(1.0) - mu)
-        xtwx, score = _information_and_score(data, cols, yc, mu, wts)
-        step = np.linalg.solve(xtwx, score)
-        beta = beta + step
-        if np.max(np.abs(step)) < tol * (1 + np.max(np.abs(beta))):
+        todo = [m for m in range(len(designs)) if active[m]]
+        if not todo:
             break
-    eta = F.lit(0.0)
-    for c, b in zip(cols, beta):
-        eta = eta + c * F.lit(float(b))
-    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    wts = mu * (F.lit(1.0) - mu)
-    xtwx, _, _ = _cross_products(data, cols, None, wts)
-    # Deviance from log(1 + exp(eta)) written to avoid overflow.
-    softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-    row = data.agg(F.sum(F.lit(2.0) * (softplus - yc * eta)).alias("dev"), F.avg(yc).alias("ybar"),
-                   F.count(F.lit(1)).alias("n")).first()
-    ybar, n = row["ybar"], int(row["n"])
+        aggs = []
+        # Each model's mean and weight are computed once per row, then summed.
+        staged = data.select(
+            "*", *[(F.lit(1.0) / (F.lit(1.0) + F.exp(-eta_of(m)))).alias(f"_mu{m}") for m in todo])
+        for m in todo:
+            mu = F.col(f"_mu{m}")
+            w = mu * (F.lit(1.0) - mu)
+            cols = cols_of[m]
+            for i in range(len(cols)):
+                for j in range(i, len(cols)):
+                    aggs.append(F.sum(w * cols[i] * cols[j]).alias(f"m{m}_xx_{i}_{j}"))
+                aggs.append(F.sum(cols[i] * (yc - mu)).alias(f"m{m}_s_{i}"))
+        row = staged.agg(*aggs).first()
+        iterations += 1
+        for m in todo:
+            p = len(cols_of[m])
+            info = np.zeros((p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    info[i, j] = info[j, i] = row[f"m{m}_xx_{i}_{j}"] or 0.0
+            score = np.array([row[f"m{m}_s_{i}"] or 0.0 for i in range(p)])
+            step = np.linalg.solve(info, score)
+            betas[m] = betas[m] + step
+            if np.max(np.abs(step)) < tol * (1 + np.max(np.abs(betas[m]))):
+                active[m] = False
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(yc).alias("ybar")]
+    staged = data.select("*", *[eta_of(m).alias(f"_eta{m}") for m in range(len(designs))])
+    for m in range(len(designs)):
+        eta = F.col(f"_eta{m}")
+        mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+        w = mu * (F.lit(1.0) - mu)
+        cols = cols_of[m]
+        for i in range(len(cols)):
+            for j in range(i, len(cols)):
+                aggs.append(F.sum(w * cols[i] * cols[j]).alias(f"m{m}_xx_{i}_{j}"))
+        # Deviance from log(1 + exp(eta)) written to avoid overflow.
+        softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+        aggs.append(F.sum(F.lit(2.0) * (softplus - yc * eta)).alias(f"m{m}_dev"))
+    row = staged.agg(*aggs).first()
+    n, ybar = int(row["n"]), row["ybar"]
     null_dev = 0.0
-    if 0 < ybar < 1:
+    if ybar is not None and 0 < ybar < 1:
         null_dev = -2 * n * (ybar * math.log(ybar) + (1 - ybar) * math.log(1 - ybar))
-    cov = np.linalg.inv(xtwx)
-    return LogisticFit(terms, beta, np.sqrt(np.diag(cov)), n, float(row["dev"]), null_dev)
+    fits = []
+    for m, d in enumerate(designs):
+        p = len(cols_of[m])
+        info = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                info[i, j] = info[j, i] = row[f"m{m}_xx_{i}_{j}"] or 0.0
+        cov = np.linalg.inv(info)
+        fits.append(LogisticFit([INTERCEPT] + list(d), betas[m], np.sqrt(np.diag(cov)), n,
+                                float(row[f"m{m}_dev"]), null_dev))
+    return fits
+
+
+def fit_logistic(df: DataFrame, design: dict[str, Column], y: Column, max_iter: int = 50,
+                 tol: float = 1e-9) -> LogisticFit:
+    """Maximum-likelihood logistic regression with an intercept, by Newton steps."""
+    return fit_logistic_many(df, [design], y, max_iter, tol)[0]
