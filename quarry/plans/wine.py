@@ -11,6 +11,7 @@ from quarry.operators import metrics as M
 from quarry.operators.features import ZScaler
 from quarry.operators.ordering import ordered_split
 from quarry.operators.profile import histogram, quantiles
+from quarry.session import cut_lineage
 from quarry.sources.tables import WINE_MEASURES, read_table
 
 # Wines of each colour are split by sample_id: the first 3750 of every 4898 train.
@@ -144,3 +145,79 @@ SELECT truth, predicted, n,
   (SELECT avg(CASE WHEN tp = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END) FROM f) AS macro_f
 FROM cells
 """
+
+
+# ---------------------------------------------------------------- quality models
+
+def _color_split(spark: SparkSession, data_dir: str, color: str) -> DataFrame:
+    df = wines(spark, data_dir).filter(F.col("color") == color)
+    return ordered_split(df, ["sample_id"], 0.0, numerator=TRAIN_NUM, denominator=TRAIN_DEN)
+
+
+def _quality_report(spark: SparkSession, scored: DataFrame, train_mean: float) -> DataFrame:
+    m = M.regression_summary(scored, "quality", "predicted")
+    m["baseline_mae"] = scored.agg(F.avg(F.abs(F.col("quality") - F.lit(train_mean)))).first()[0]
+    return M.metric_table(spark, m, ["mae", "rmse", "rsq", "baseline_mae"])
+
+
+def regression_tree(spark: SparkSession, data_dir: str, color: str = "white"):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    df = VectorAssembler(inputCols=WINE_MEASURES, outputCol="features").transform(
+        _color_split(spark, data_dir, color)).withColumn("label", F.col("quality").cast("double"))
+    df = cut_lineage(df)
+    train = df.filter(F.col("split") == "train")
+    # Depth and minimum leaf size stand in for pruning by cost complexity, which MLlib lacks.
+    model = DecisionTreeRegressor(maxDepth=5, minInstancesPerNode=20, minInfoGain=0.0,
+                                  seed=42).fit(train)
+    return df, train, model
+
+
+def wine_quality_regression_tree(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
+    df, train, model = regression_tree(spark, data_dir, color)
+    mean = train.agg(F.avg("quality")).first()[0]
+    scored = model.transform(df.filter(F.col("split") == "test")).withColumnRenamed("prediction", "predicted")
+    return _quality_report(spark, scored, mean)
+
+
+def wine_quality_model_tree(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
+    """A regression tree whose leaves each hold a least-squares model on the 11 measurements.
+
+    Leaf models come from one grouped aggregate of X'X and X'y per leaf (a small
+    ridge term keeps sparse leaves solvable); a leaf with too few rows keeps the
+    tree's constant.
+    """
+    import numpy as np
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    df, train, _ = regression_tree(spark, data_dir, color)
+    model = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=100, seed=42,
+                                  leafCol="leaf").fit(train)
+    leafed = cut_lineage(model.transform(df))
+    xs = [F.lit(1.0)] + [F.col(c) for c in WINE_MEASURES]
+    p = len(xs)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(p):
+        for j in range(i, p):
+            aggs.append(F.sum(xs[i] * xs[j]).alias(f"a{i}_{j}"))
+        aggs.append(F.sum(xs[i] * F.col("quality")).alias(f"b{i}"))
+    rows = leafed.filter(F.col("split") == "train").groupBy("leaf").agg(*aggs).collect()
+    coefs = {}
+    for r in rows:
+        a = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                a[i, j] = a[j, i] = r[f"a{i}_{j}"]
+        b = np.array([r[f"b{i}"] for i in range(p)])
+        if r["n"] >= 2 * p:
+            coefs[r["leaf"]] = np.linalg.solve(a + 1e-6 * np.eye(p) * np.trace(a) / p, b)
+    pred = F.col("prediction")
+    for leaf, c in coefs.items():
+        lin = F.lit(float(c[0]))
+        for name, v in zip(WINE_MEASURES, c[1:]):
+            lin = lin + F.col(name) * F.lit(float(v))
+        pred = F.when(F.col("leaf") == leaf, lin).otherwise(pred)
+    scored = leafed.filter(F.col("split") == "test").withColumn("predicted", pred)
+    mean = train.agg(F.avg("quality")).first()[0]
+    return _quality_report(spark, scored, mean)
