@@ -8,6 +8,13 @@ conditions on the measure of what remains.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 
 def _is_consonant(word: str, i: int) -> bool:
     ch = word[i]
@@ -117,14 +124,10 @@ def stem(word: str) -> str:
     for suffix in STEP4:
         if w.endswith(suffix):
             s = w[: len(w) - len(suffix)]
-            if _measure(s) > 1:
+            # (m > 1 and (*S or *T)) ION: the stem must end in s or t.
+            if _measure(s) > 1 and (suffix != "ion" or s[-1:] in ("s", "t")):
                 w = s
             break
-    else:
-        if w.endswith("ion"):
-            s = w[:-3]
-            if _measure(s) > 1 and s and s[-1] in "st":
-                w = s
     # Step 5a
     if w.endswith("e"):
         s = w[:-1]
@@ -135,3 +138,13 @@ def stem(word: str) -> str:
     if _measure(w) > 1 and _double_consonant(w) and w.endswith("l"):
         w = w[:-1]
     return w
+
+
+@F.pandas_udf(T.StringType())
+def porter_stem(words: pd.Series) -> pd.Series:
+    """Porter stems of a batch of words, for use in Spark."""
+    return words.map(stem)
+
+
+# Ship this module's code with the function so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
