@@ -114,3 +114,17 @@ def test_association_rules_match_brute_force(spark, sf_small):
     got = {(tuple(r["lhs"]), r["rhs"]) for r in grocery.grocery_association_rules(spark, sf_small).collect()
            if len(r["lhs"]) <= 2}
     assert got == expected
+
+
+def test_pca_matches_numpy(spark, sf_small):
+    import os
+
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf_small, "teen_profiles.parquet"), columns=TEEN_TERMS)
+    x = table.to_pandas().to_numpy(dtype="float64")
+    x = x[:, x.std(axis=0) > 0]
+    want = np.sort(np.linalg.eigvalsh(np.corrcoef(x, rowvar=False)))[::-1][:10]
+    got = [r["std_dev"] ** 2 for r in teens.teen_pca_components(spark, sf_small).orderBy("component").collect()]
+    assert np.allclose(got, want[:len(got)], atol=1e-9)
