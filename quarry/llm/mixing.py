@@ -85,14 +85,14 @@ def copies(docs: DataFrame, expected: str, strata: str, order: list[str], name:
             .drop("_units", "_part", "_before", *group))
 
 
-def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
+def mix(docs: DataFrame, text: str = "text", source: str = "source", keys: tuple[str, ...] = ("doc_id",),
         weights: tuple[float, ...] = CYCLE, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """(key, source, size, source_size, target, copies) of every document, texts left out.
+    """(*keys, source, size, source_size, target, copies) of every document, texts left out.
 
     A null text has size 0; null is a source of its own and comes last. A source without any
     words has target 0. No document is emitted more than ``max_repeats`` times.
     """
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"))
+    sized = docs.select(*keys, F.col(source).alias("source"), word_count(text).alias("size"))
     sized = cut_lineage(sized)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row per source
@@ -101,11 +101,30 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     targets = source_targets(sizes, max_repeats).withColumnRenamed("source", "_source")
     joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "_expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    return copies(joined, "_expected", "source", ["size", "key"], seed=seed).drop("_expected", "_source", "weight")
+    return copies(joined, "_expected", "source", ["size", *keys], seed=seed).drop("_expected", "_source", "weight")
+
+
+def repeated(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` as often as :func:`mix` takes them, with all columns.
+
+    Copies that fall to rows with equal key, text and source are spread evenly over them.
+    """
+    marked = docs.withColumns({"_key": F.col(key), "_digest": F.md5(F.coalesce(text, F.lit(""))),
+                               "_name": F.col(source)})
+    taken = (mix(marked, text, source, ("_key", "_digest")).groupBy("_key", "_digest", "source")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum("copies").alias("_total")).where("_total > 0")
+             .select(F.col("_key").alias("_k"), F.col("_digest").alias("_d"), F.col("source").alias("_s"),
+                     "_rows", "_total"))
+    same = ((F.col("_digest") == F.col("_d")) & F.col("_key").eqNullSafe(F.col("_k"))
+            & F.col("_name").eqNullSafe(F.col("_s")))
+    place = F.row_number().over(Window.partitionBy("_digest", "_key", "_name").orderBy("_key"))
+    share = F.floor(F.col("_total") * place / F.col("_rows")) - F.floor(F.col("_total") * (place - 1) / F.col("_rows"))
+    return (marked.join(taken, same).withColumn("_copies", share.cast("int"))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all sources to their target weights takes from each document."""
     return mix(read_table(spark, data_dir, "documents")).select(
-        F.col("key").alias("doc_id"), "size", "source_size", "target",
+        "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"), "copies")

@@ -184,6 +184,18 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold:
     return docs.select(*kept).mapInArrow(run, shape)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            buckets, firsts, texts = sentences(batch.column(text))
+            yield batch.filter(pa.array(noisy_or(shared.value.sentence_scores(buckets, firsts), texts) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(key: Column | str = "doc_id") -> Column:
     """True for the quarter of documents whose labels are kept for checking the model."""
     return F.coalesce(F.crc32((F.col(key) if isinstance(key, str) else key).cast("string")) % 4 == 2, F.lit(False))
