@@ -26,7 +26,7 @@ WINDOW = 4096
 # Pieces packed together in one task. The last windows of a group may stay part empty,
 # which is a share of about one in some thousand windows.
 GROUP_PIECES = 25_000
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 
 class OpenWindows:

@@ -32,7 +32,7 @@ from quarry.sources.tables import read_table
 MAX_BITS = 18
 STRIDE = 256
 BLOCK_TOKENS = 1 << 20
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 
 # ------------------------------------------------------------------------------ codes

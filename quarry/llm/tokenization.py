@@ -20,7 +20,7 @@ from quarry.llm.words import split_words
 
 # Distinct words remembered by a worker process, about 200 bytes each. Frequent words
 # come early; once the store is full, rare ones are encoded again when they recur.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 # Symbols that are split off a word's end before look-up.
 TAIL = ".,!?;:#$%&*|"
