@@ -74,17 +74,16 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     nodes = rows.select("conv_id", "turn").where("conv_id is not null and turn is not null").distinct()
     above = cut_lineage(nodes.join(chosen, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "reply_to", "quotes", F.coalesce("reply_to", "turn").alias("thread"),
-        F.col("reply_to").isNotNull().cast("long").alias("depth")))
-    # Each round doubles the distance looked upwards.
-    while True:
+        F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNull().alias("_done")))
+    # Each round doubles the distance looked upwards, for messages that have not met their root.
+    while not above.where("not _done").isEmpty():
         up = above.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_next"),
-                          F.col("depth").alias("_more"))
-        step = cut_lineage(above.join(up, ["conv_id", "thread"]).withColumn("_moved", F.col("_next") != F.col("thread"))
-                           .select("conv_id", "turn", "reply_to", "quotes", F.col("_next").alias("thread"),
-                                   (F.col("depth") + F.col("_more")).alias("depth"), "_moved"))
-        above = step.drop("_moved")
-        if step.where("_moved").isEmpty():
-            break
+                          F.col("depth").alias("_more"), F.col("_done").alias("_end"))
+        moved = above.where("not _done").drop("_done").join(up, ["conv_id", "thread"]).select(
+            "conv_id", "turn", "reply_to", "quotes", F.col("_next").alias("thread"),
+            (F.col("depth") + F.col("_more")).alias("depth"), F.col("_end").alias("_done"))
+        above = cut_lineage(above.where("_done").unionByName(moved))
+    above = above.drop("_done")
     text = F.trim(F.array_join(F.transform(F.filter("_lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
     placed = rows.select("conv_id", "turn", "role", text.alias("text")).join(above, ["conv_id", "turn"], "left")
     order = Window.partitionBy("conv_id", "thread", "turn_missing").orderBy("depth", "turn", "role", F.xxhash64("text"))
