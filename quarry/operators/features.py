@@ -35,7 +35,8 @@ class MinMaxScaler:
         if hi == lo:
             return F.when(F.col(c).isNotNull(), F.lit(0.0))
         v = (F.col(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)
-        return F.least(F.greatest(v, F.lit(0.0)), F.lit(1.0)) if clip else v
+        # greatest and least skip nulls, which must stay missing.
+        return F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(0.0)), F.lit(1.0))) if clip else v
 
     def unscale(self, c: str, value: Column) -> Column:
         lo, hi = self.low[c], self.high[c]

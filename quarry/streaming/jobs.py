@@ -1,9 +1,7 @@
 """Streaming jobs: item supports kept current as receipts arrive, and spam scoring of arriving messages.
 
-Both read their table as a file stream and de-duplicate with
-``dropDuplicatesWithinWatermark`` on the arrival time: a repeated delivery is
-an identical row, so it carries the same arrival time and falls inside the
-watermark, while the de-duplication state stays bounded by the 30-day lateness.
+Both read their table as a file stream and de-duplicate by key. Files may come in any order of
+arrival time, so there is no watermark that would drop late rows; the state holds one entry per key.
 Each micro-batch is written by ``foreachBatch`` to its own folder named by the
 batch id, replacing what a re-run of that batch wrote before, so a restart from
 the checkpoint neither loses nor duplicates output.
@@ -20,8 +18,6 @@ from quarry.functions.text import split_items
 from quarry.session import scratch_path
 from quarry.sources.tables import SCHEMAS, table_path
 
-LATENESS = "30 days"
-
 
 def _stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     path = table_path(data_dir, name)
@@ -42,8 +38,7 @@ def _run(query_df: DataFrame, sink, checkpoint: str) -> None:
 def item_support_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str) -> None:
     """Maintain per-batch item and basket counts under ``out_dir``; restartable from ``checkpoint``."""
     receipts = (_stream(spark, data_dir, "grocery_baskets")
-                .withWatermark("received_at", LATENESS)
-                .dropDuplicatesWithinWatermark(["basket_id"]))
+                .dropDuplicates(["basket_id"]))
     baskets = receipts.select("basket_id", split_items("items").alias("items"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -81,8 +76,7 @@ def spam_stream_scoring(spark: SparkSession, data_dir: str, out_dir: str, checkp
     vocab = data.vocabulary.select(F.col("term").alias("word"))
     stops = sms.stop_words(spark, data_dir)
     messages = (_stream(spark, data_dir, "sms_messages")
-                .withWatermark("received_at", LATENESS)
-                .dropDuplicatesWithinWatermark(["msg_id"])
+                .dropDuplicates(["msg_id"])
                 .select("msg_id", "received_at", "text"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
