@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.models.ensembles import Tree, grow, prune_numbers
+from quarry.models.rules import leaf_tests, node_table, paths, with_leaf
+from quarry.models.tuning import Binning, Sample
 from quarry.operators import metrics as M
 from quarry.operators.features import ZScaler
 from quarry.operators.ordering import ordered_split
 from quarry.operators.profile import histogram, quantiles
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import WINE_MEASURES, read_table
 
 # Wines of each colour are split by sample_id: the first 3750 of every 4898 train.
@@ -160,64 +164,75 @@ def _quality_report(spark: SparkSession, scored: DataFrame, train_mean: float) -
     return M.metric_table(spark, m, ["mae", "rmse", "rsq", "baseline_mae"])
 
 
-def regression_tree(spark: SparkSession, data_dir: str, color: str = "white"):
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    df = VectorAssembler(inputCols=WINE_MEASURES, outputCol="features").transform(
-        _color_split(spark, data_dir, color)).withColumn("label", F.col("quality").cast("double"))
-    df = cut_lineage(df)
+def regression_tree(spark: SparkSession, data_dir: str, color: str = "white", min_leaf: int = 7,
+                    complexity: float = 0.01) -> tuple[DataFrame, Tree, Binning]:
+    """Wines of a color with their split, leaf and predicted quality, and the tree pruned by cost complexity."""
+    df = cut_lineage(_color_split(spark, data_dir, color))
     train = df.filter(F.col("split") == "train")
-    # Depth and minimum leaf size stand in for pruning by cost complexity, which MLlib lacks.
-    model = DecisionTreeRegressor(maxDepth=5, minInstancesPerNode=20, minInfoGain=0.0,
-                                  seed=42).fit(train)
-    return df, train, model
+    binning = Binning.fit(train, WINE_MEASURES, [])
+    sample = Sample.take(train, binning, "sample_id", "quality")
+    full = grow(sample.codes, sample.label, np.ones(len(sample.label)), binning.categorical,
+                min_split=max(20, 2 * min_leaf), min_leaf=min_leaf)
+    tree = prune_numbers(full, complexity, float((sample.label ** 2).sum()))
+    return cut_lineage(with_leaf(df, tree, binning, "predicted")), tree, binning
+
+
+def write_regression_tree(scored: DataFrame, tree: Tree, binning: Binning, folder: str) -> None:
+    """Write the tree as a table of ``nodes`` and the test ``predictions`` to ``folder``."""
+    node_table(scored, tree, binning).write.parquet(f"{folder}/nodes")
+    (scored.filter(F.col("split") == "test").select("sample_id", "quality", "predicted")
+     .write.parquet(f"{folder}/predictions"))
 
 
 def wine_quality_regression_tree(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
-    df, train, model = regression_tree(spark, data_dir, color)
-    mean = train.agg(F.avg("quality")).first()[0]
-    scored = model.transform(df.filter(F.col("split") == "test")).withColumnRenamed("prediction", "predicted")
-    return _quality_report(spark, scored, mean)
+    """Test error of the pruned tree, which is written with its predictions beside the checkpoints."""
+    scored, tree, binning = regression_tree(spark, data_dir, color)
+    write_regression_tree(scored, tree, binning, scratch_path(spark, "wine-tree"))
+    mean = scored.filter(F.col("split") == "train").agg(F.avg("quality")).first()[0]
+    return _quality_report(spark, scored.filter(F.col("split") == "test"), mean)
 
 
-def wine_quality_model_tree(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
-    """A regression tree whose leaves each hold a least-squares model on the 11 measurements.
+def model_tree(spark: SparkSession, data_dir: str, color: str = "white") -> tuple[DataFrame, DataFrame]:
+    """Wines with the quality predicted by a linear model in their leaf, and the rules with coefficients.
 
-    Leaf models come from one grouped aggregate of X'X and X'y per leaf (a small
-    ridge term keeps sparse leaves solvable); a leaf with too few rows keeps the
-    tree's constant.
+    One grouped aggregate gives the products of all measurements in each leaf. They are
+    standardised before solving, so that the small ridge term weighs on all alike; a leaf with few
+    rows keeps its mean.
     """
-    import numpy as np
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    df, train, _ = regression_tree(spark, data_dir, color)
-    model = DecisionTreeRegressor(maxDepth=3, minInstancesPerNode=100, seed=42,
-                                  leafCol="leaf").fit(train)
-    leafed = cut_lineage(model.transform(df))
-    xs = [F.lit(1.0)] + [F.col(c) for c in WINE_MEASURES]
-    p = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"a{i}_{j}"))
-        aggs.append(F.sum(xs[i] * F.col("quality")).alias(f"b{i}"))
-    rows = leafed.filter(F.col("split") == "train").groupBy("leaf").agg(*aggs).collect()
-    coefs = {}
+    leafed, tree, binning = regression_tree(spark, data_dir, color, min_leaf=100)
+    train = leafed.filter(F.col("split") == "train").dropna(subset=WINE_MEASURES)
+    names = [*WINE_MEASURES, "quality"]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    rows = train.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in names],
+        *[F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()
+    found = []
     for r in rows:
-        a = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                a[i, j] = a[j, i] = r[f"a{i}_{j}"]
-        b = np.array([r[f"b{i}"] for i in range(p)])
-        if r["n"] >= 2 * p:
-            coefs[r["leaf"]] = np.linalg.solve(a + 1e-6 * np.eye(p) * np.trace(a) / p, b)
-    pred = F.col("prediction")
-    for leaf, c in coefs.items():
-        lin = F.lit(float(c[0]))
-        for name, v in zip(WINE_MEASURES, c[1:]):
-            lin = lin + F.col(name) * F.lit(float(v))
-        pred = F.when(F.col("leaf") == leaf, lin).otherwise(pred)
-    scored = leafed.filter(F.col("split") == "test").withColumn("predicted", pred)
-    mean = train.agg(F.avg("quality")).first()[0]
-    return _quality_report(spark, scored, mean)
+        if r["n"] < 2 * len(names):
+            continue
+        cov = np.zeros((len(names), len(names)))
+        for i, j in pairs:
+            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
+        sd = np.sqrt(np.diag(cov)[:-1])
+        sd[sd == 0] = 1.0
+        slopes = np.linalg.solve(cov[:-1, :-1] / np.outer(sd, sd) + 1e-6 * np.eye(len(sd)), cov[:-1, -1] / sd) / sd
+        means = np.array([r[f"m_{c}"] for c in names])
+        found.append((r["leaf"], float(means[-1] - slopes @ means[:-1]), *map(float, slopes)))
+    models = spark.createDataFrame(found, "leaf int, intercept double, "
+                                   + ", ".join(f"b_{c} double" for c in WINE_MEASURES))
+    linear = F.col("intercept")
+    for c in WINE_MEASURES:
+        linear = linear + F.col(c) * F.col(f"b_{c}")
+    scored = (leafed.join(F.broadcast(models), "leaf", "left")  # one row per leaf
+              .withColumn("predicted", F.coalesce(linear, "predicted")).select(leafed.columns))
+    tests = [(leaf, leaf_tests(sets, binning)) for leaf, sets in paths(tree, binning).items() if tree.feature[leaf] < 0]
+    rules = spark.createDataFrame(tests, "leaf int, conditions array<string>").join(models, "leaf", "left")
+    return scored, rules
+
+
+def wine_quality_model_tree(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
+    """Test error of the model tree, whose rules are written beside the checkpoints."""
+    scored, rules = model_tree(spark, data_dir, color)
+    rules.write.parquet(scratch_path(spark, "wine-rules"))
+    mean = scored.filter(F.col("split") == "train").agg(F.avg("quality")).first()[0]
+    return _quality_report(spark, scored.filter(F.col("split") == "test"), mean)
