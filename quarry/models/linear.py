@@ -11,6 +11,7 @@ residual variance, or from the inverse observed information.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -205,6 +206,8 @@ def fit_logistic_many(df: DataFrame, designs: list[dict[str, Column]], y: Column
             betas[m] = betas[m] + step
             if np.max(np.abs(step)) < tol * (1 + np.max(np.abs(betas[m]))):
                 active[m] = False
+    if any(active):
+        warnings.warn(f"{sum(active)} logistic fits did not settle within {max_iter} steps", stacklevel=2)
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(yc).alias("ybar")]
     staged = data.select("*", *[eta_of(m).alias(f"_eta{m}") for m in range(len(designs))])
     for m in range(len(designs)):

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.models.neural import HiddenLayer, fit_hidden_layer
 from quarry.operators import metrics as M
 from quarry.operators.features import MinMaxScaler
 from quarry.operators.ordering import ordered_split
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import CONCRETE_INPUTS, read_table
 
 # Mixes ordered by mix_id: the first 773 of every 1030 train.
@@ -40,6 +42,27 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.metric_table(spark, m, ["rmse", "mae", "rsq", "corr", "baseline_mae"])
 
 
+def strength_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HiddenLayer]:
+    """Test mixes with actual and predicted strength in MPa, and the network fitted to the others."""
+    df = cut_lineage(split_mixes(spark, data_dir))
+    train = df.filter(F.col("split") == "train")
+    scaler = MinMaxScaler.fit(train, SCALED)
+    network = fit_hidden_layer(scaler.transform(train, SCALED), CONCRETE_INPUTS, "strength")
+    test = df.filter(F.col("split") == "test")
+    scaled = scaler.transform(test.withColumn("_actual", F.col("strength").cast("double")), CONCRETE_INPUTS,
+                              keep=("mix_id", "_actual"), clip=False)
+    return scaled.select("mix_id", F.col("_actual").alias("actual"),
+                         scaler.unscale("strength", network.predict()).alias("predicted")), network
+
+
+def concrete_strength_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted strength of the test mixes; the weights are written beside the checkpoints."""
+    scored, network = strength_network(spark, data_dir)
+    (spark.createDataFrame(network.table(), "layer string, unit int, input string, weight double")
+     .write.parquet(scratch_path(spark, "strength-network")))
+    return scored
+
+
 CONCRETE_MIN_MAX_SCALING_SQL = """
 WITH s AS (SELECT *, row_number() OVER (ORDER BY mix_id) <= floor(count(*) OVER () * 773 / 1030) AS tr
            FROM concrete_mixes),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.models.svm import fit_one_vs_rest, fourier_features, standardised_array
 from quarry.operators.features import ZScaler
-from quarry.operators.ordering import ordered_split
+from quarry.operators.ordering import ordered_split, row_number
 from quarry.session import cut_lineage
 from quarry.sources.tables import GLYPH_FEATURES, read_table
 
@@ -62,7 +62,10 @@ def glyph_svm_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     df = glyphs(spark, data_dir)
     train = df.filter(F.col("split") == "train").drop("split")
     # Within training glyphs the last 20% by id validate; test glyphs never take part.
-    inner = ordered_split(train, ["glyph_id"], 0.8, first="fit", rest="validation", name="part")
+    fitted = train.count()
+    fitted -= fitted // 5
+    inner = (row_number(train, ["glyph_id"], name="_row")
+             .withColumn("part", F.when(F.col("_row") <= fitted, "fit").otherwise("validation")).drop("_row"))
     inner = cut_lineage(rbf_inputs(inner, inner.filter(F.col("part") == "fit")))
     results = []
     for cost in COSTS:
