@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for a written table."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def _path_on_its_system(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, which may be one that only Spark can reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, system = _path_on_its_system(spark, path)
+    return system.exists(found) and system.getFileStatus(found).isDirectory()
+
+
+def written_once(make: Callable[[], DataFrame], spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, computed and written only if no earlier run has finished it.
+
+    Every attempt has a folder of its own under ``path``, so one that was cut off does no harm.
+    """
+    pattern, system = _path_on_its_system(spark, f"{path}/*/_SUCCESS")
+    done = sorted(str(status.getPath().getParent()) for status in system.globStatus(pattern) or [])
+    if not done:
+        done = [f"{path}/{uuid.uuid4().hex}"]
+        make().write.parquet(done[0])
+    return spark.read.parquet(done[0])

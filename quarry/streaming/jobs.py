@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_items
-from quarry.session import scratch_path
+from quarry.models.naive_bayes import BernoulliNaiveBayesModel
+from quarry.session import is_folder, scratch_path, written_once
 from quarry.sources.tables import SCHEMAS, table_path
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     path = table_path(data_dir, name)
-    source = path if os.path.isdir(path) else os.path.dirname(path)
-    pattern = None if os.path.isdir(path) else os.path.basename(path)
+    folder = is_folder(spark, path)
+    source, pattern = (path, None) if folder else os.path.split(path)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -42,11 +43,13 @@ def item_support_stream(spark: SparkSession, data_dir: str, out_dir: str, checkp
     baskets = receipts.select("basket_id", split_items("items").alias("items"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice below
         counts = (batch.select(F.explode("items").alias("item")).groupBy("item")
                   .agg(F.count(F.lit(1)).alias("baskets")))
         n = batch.agg(F.count(F.lit(1)).alias("baskets")).select(F.lit(None).cast("string").alias("item"),
                                                                   "baskets")
         counts.unionByName(n).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.unpersist()
 
     _run(baskets, sink, checkpoint)
 
@@ -68,25 +71,29 @@ def grocery_item_support_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def spam_stream_scoring(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Fit the spam filter once, then score each arriving message exactly once."""
+    """Fit the spam filter once, then score each arriving message exactly once.
+
+    The filter is kept beside ``checkpoint``, so a restart goes on with the same one.
+    """
     from quarry.plans import sms
 
-    data = sms.spam_data(spark, data_dir)
-    model = sms.fit_spam_filter(data, 1.0)
-    vocab = data.vocabulary.select(F.col("term").alias("word"))
+    saved = written_once(lambda: sms.fit_spam_filter(sms.spam_data(spark, data_dir), 1.0).table(), spark,
+                         f"{checkpoint}-filter")
+    model = BernoulliNaiveBayesModel.from_table(saved, "spam", "ham")
     stops = sms.stop_words(spark, data_dir)
     messages = (_stream(spark, data_dir, "sms_messages")
                 .dropDuplicates(["msg_id"])
                 .select("msg_id", "received_at", "text"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        toks = sms.message_tokens(batch, stops)
-        present = toks.join(F.broadcast(vocab), "word").select("msg_id", F.col("word").alias("term")).distinct()
+        batch.persist()  # read twice below
+        present = sms.message_tokens(batch, stops).select("msg_id", F.col("word").alias("term")).distinct()
         scored = model.score(present, batch.select("msg_id", "received_at"), "msg_id", prob="prob_spam")
         (scored.select("msg_id", "received_at",
                        F.when(F.col("prob_spam") > 0.5, "spam").otherwise("ham").alias("predicted"),
                        "prob_spam")
          .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
+        batch.unpersist()
 
     _run(messages, sink, checkpoint)
 

@@ -19,3 +19,25 @@ def test_item_support_from_files_in_any_order(spark, sf_small, tmp_path):
         part.coalesce(1).write.mode("append").parquet(target)
     got = {tuple(r) for r in jobs.grocery_item_support_stream(spark, str(tmp_path)).collect()}
     assert got == {tuple(r) for r in grocery.grocery_item_support(spark, sf_small).collect()}
+
+
+def test_scoring_resumes_with_the_same_filter(spark, sf_small, tmp_path):
+    rows = spark.read.parquet(os.path.join(sf_small, "sms_messages.parquet"))
+    target, out, state = (str(tmp_path / name) for name in ("sms_messages.parquet", "out", "state"))
+    os.symlink(os.path.join(sf_small, "stop_words.parquet"), tmp_path / "stop_words.parquet")
+    half = F.col("msg_id") % 2 == 0
+
+    def score() -> dict:
+        jobs.spam_stream_scoring(spark, str(tmp_path), out, state)
+        scored = spark.read.parquet(out).collect()
+        assert len({r["msg_id"] for r in scored}) == len(scored)
+        return {r["msg_id"]: r["prob_spam"] for r in scored}
+
+    rows.where(half).coalesce(2).write.parquet(target)
+    first = score()
+    # Later messages, among them copies of earlier ones, arrive after a stop.
+    rows.where(~half).unionByName(rows.where(half).limit(20)).coalesce(1).write.mode("append").parquet(target)
+    both = score()
+    assert set(both) == {r[0] for r in rows.select("msg_id").distinct().collect()}
+    assert {k: both[k] for k in first} == first
+    assert len(os.listdir(f"{state}-filter")) == 1
