@@ -2,7 +2,10 @@
 
 Common words such as "the" or "der" are spread over running text but rare in navigation and
 lists. Each one is an anchor, and the chain of the next content words after it is a
-signature. A document's fingerprint is the set of its signatures, so two documents are as
+signature. So that texts with few common words have signatures too, a fixed share of the other
+words, chosen by hash, are anchors, and so is each word that has no anchor shortly before it.
+Whether a word is an anchor depends on its near surroundings only, so an edit changes only the
+signatures around it. A document's fingerprint is the set of its signatures, so two documents are as
 alike as their sets overlap (Jaccard). Sets of very different sizes cannot overlap much:
 documents are compared only within neighbouring ranges of set length, and a comparison
 stops where the sizes rule a match out.
@@ -24,6 +27,8 @@ from quarry.llm.words import mix, slices, split_words, string_hashes
 from quarry.session import cut_lineage
 
 CHAIN = 3
+PICKED = 4  # one in so many distinct words is an anchor in every text
+GAP = 8  # words after an anchor before every word is one
 # Anchors: common English, German, French and Spanish words.
 ANCHORS = """a an and are as at be by for from in is it of on or that the this to was with
 das dem den der des die ein eine für im ist mit nicht und von zu
@@ -35,21 +40,21 @@ EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 def signatures(texts: pa.Array, chain: int = CHAIN) -> tuple[np.ndarray, np.ndarray]:
     """Distinct 32-bit signatures of each text in ascending order, and the offsets of the texts.
 
-    Case and symbols around words are ignored. Chains near the end of a text are shorter. In a
-    text without any anchor that has content after it, every word is an anchor.
+    Case and symbols around words are ignored. Chains near the end of a text are shorter; an
+    anchor without content after it counts only in a text that has no other signature.
     """
     words = split_words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.vocab), characters=EDGES)
     common = pc.is_in(plain, value_set=pa.array(ANCHORS)).to_numpy(zero_copy_only=False)
-    real = pc.greater(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)
-    hashes = string_hashes(plain)[words.ids] if len(words.ids) else np.zeros(0, np.uint64)
-    anchor, real, owner = common[words.ids], real[words.ids], words.owners
-    bare = words.total(anchor.astype(np.int64)) == 0
-    content = np.flatnonzero(real & (~anchor | bare[owner]))
-    before = np.concatenate([[0], np.cumsum(real & (~anchor | bare[owner]))])
-    spots = np.flatnonzero(anchor | (bare[owner] & real))
-    follows = before[spots + (~bare[owner[spots]])]  # the anchor itself opens the chain in a bare text
-    last = before[words.starts[1:]][owner[spots]]
+    real = pc.greater(pc.binary_length(plain), 0).to_numpy(zero_copy_only=False)[words.ids]
+    ids, starts = words.ids[real], np.concatenate([[0], np.cumsum(real)])[words.starts]
+    owner, place, hashes = np.repeat(np.arange(len(texts)), np.diff(starts)), np.arange(len(ids)), string_hashes(plain)
+    anchor = (common | (hashes % np.uint64(PICKED) == 0))[ids]
+    latest = np.concatenate([[-1], np.maximum.accumulate(np.where(anchor, place, -1))])[:-1]
+    spots = np.flatnonzero(anchor | (latest < starts[owner]) | (place - latest > GAP))
+    hashes, content = hashes[ids], np.flatnonzero(~common[ids])
+    before = np.concatenate([[0], np.cumsum(~common[ids])])
+    follows, last = before[spots + 1], before[starts[1:]][owner[spots]]
     value = np.zeros(len(spots), np.uint64)
     with np.errstate(over="ignore"):
         for k in range(chain):
@@ -57,8 +62,9 @@ def signatures(texts: pa.Array, chain: int = CHAIN) -> tuple[np.ndarray, np.ndar
             at = content[np.minimum(follows + k, max(len(content) - 1, 0))] if len(content) else follows
             part = hashes[at] if len(content) else np.zeros(len(spots), np.uint64)
             value = value * np.uint64(0x100000001B3) + np.where(there, mix(part, k), np.uint64(0))
-        value = mix(value + np.where(bare[owner[spots]], np.uint64(0), hashes[spots])) >> np.uint64(32)
-    keep = (follows < last) | (before[words.starts[1:]] == before[words.starts[:-1]])[owner[spots]]
+        value = mix(value + hashes[spots]) >> np.uint64(32)
+    chained = np.bincount(owner[spots[follows < last]], minlength=len(texts)) > 0
+    keep = (follows < last) | ~chained[owner[spots]]
     keys = np.unique((owner[spots[keep]].astype(np.uint64) << np.uint64(32)) | value[keep])
     starts = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(32))
     return keys & np.uint64(0xFFFFFFFF), starts

@@ -215,6 +215,22 @@ def test_spot_signatures(spark, docs):
     assert {(r["a"], r["b"]) for r in spot_signatures.near_pairs(prints, 0.3).collect()} == want
 
 
+def test_spot_signatures_survive_edits_of_common_words():
+    rng = random.Random(8)
+
+    def alike(a, b):
+        return spot_signatures.likeness(*(spot_signatures.signatures(pa.array(x)) for x in (a, b)))
+
+    for n, least in ((12, 0.1), (40, 0.5), (400, 0.9)):
+        lists = [words(rng, n) for _ in range(200)]
+        for at in (0, n // 2, n):
+            edited = [" ".join(t.split()[:at] + ["the"] + t.split()[at:]) for t in lists]
+            likeness = alike(lists, edited)
+            assert likeness.mean() > least and (likeness > 0).mean() > 0.95, (n, at, likeness.mean())
+    assert (np.diff(spot_signatures.signatures(pa.array(["menu the", "one", "the", "red blue green the"]))[1]) > 0).all()
+    assert alike(["menu the"], [""])[0] == 0
+
+
 def test_reply_threads(spark):
     # Made-up messages: 1 and 2 answer 0, 3 answers 2.
     rows = [(1, 0, "a", "Shall we meet?\nOn Monday?"), (1, 1, "b", "> Shall we meet?\n> On Monday?\nYes."),
