@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ header hr html li main nav ol option p pre section table td th title tr ul""".sp
 TITLE = re.compile(r"<title\b[^<>]*>(.*?)</title\s*>", re.I | re.S)
 LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>"']+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*\"?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+GZIP, ZSTANDARD = b"\x1f\x8b", b"\x28\xb5\x2f\xfd"  # first bytes
 
 RECORD = ("record_id string, type string, refers_to string, concurrent_to string, target_uri string, date string, "
           "content_type string, payload_digest string, block_digest string, content_length long, "
@@ -57,6 +60,77 @@ def split_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return (int(status[1]) if status else None), {k.strip().lower(): v.strip() for k, _, v in pairs}, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The chunks of a body as one; from where no chunk begins, the rest is taken as it stands."""
+    parts, at = [], 0
+    while at < len(body):
+        head = CHUNK.match(body, at)
+        if not head:
+            parts.append(body[at:])
+            break
+        if not (size := int(head[1], 16)):
+            break
+        at = head.end() + size
+        parts.append(body[head.end():at])
+        at += 2 * (body[at:at + 2] == b"\r\n")
+    return b"".join(parts)
+
+
+def inflated(data: bytes, window: int) -> tuple[bytes, bool]:
+    """What zlib can read of the data, and whether it met their end."""
+    parts = []
+    while True:
+        stream = zlib.decompressobj(window)
+        try:
+            parts.append(stream.decompress(data))
+        except zlib.error:  # again in single bytes, to keep all that comes before the fault
+            stream = zlib.decompressobj(window)
+            try:
+                for i in range(len(data)):
+                    parts.append(stream.decompress(data[i:i + 1]))
+            except zlib.error:
+                return b"".join(parts), False
+        data = stream.unused_data
+        if not data.startswith(GZIP):  # gzip data can have several members
+            return b"".join(parts), stream.eof
+
+
+def uncompressed(body: bytes, coding: str) -> bytes:
+    """The body without a gzip, deflate, Brotli or Zstandard coding, up to where it is broken.
+
+    Archives may keep the header of a coding that they have undone, so a body that does not
+    begin as compressed data is taken as it stands.
+    """
+    if coding in ("gzip", "x-gzip", "deflate"):
+        if body.startswith(GZIP):
+            return inflated(body, 31)[0]
+        if coding != "deflate":
+            return body
+        out = inflated(body, 15)[0]
+        if not out:  # some servers leave out the zlib header
+            out, ended = inflated(body, -15)
+            out = out if ended or len(out) > len(body) else b""
+        return out or body
+    if coding in ("br", "zstd"):
+        parts = []
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+                while part := stream.read(1024):
+                    parts.append(part)
+        except OSError:
+            pass
+        return b"".join(parts) or (b"" if body.startswith(ZSTANDARD) else body)
+    return body
+
+
+def plain_body(body: bytes, headers: dict[str, str]) -> bytes:
+    """The body as it was before transfer and content codings, the last of which is undone first."""
+    for name in ("transfer-encoding", "content-encoding"):
+        for coding in reversed(headers.get(name, "").lower().split(",")):
+            body = unchunked(body) if coding.strip() == "chunked" else uncompressed(body, coding.strip())
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body as text in its declared character set, or UTF-8; wrong bytes are marked."""
     charset = CHARSET.search(content_type)
@@ -79,7 +153,7 @@ def derivatives_of(row: dict) -> Iterator[dict]:
     block = row["content"] or b""
     status, headers, body = split_http(block)
     kind = headers.get("content-type", "text/html")
-    text = decoded(body, kind) if kind.lower().startswith(("text/", "application/xhtml")) else None
+    text = decoded(plain_body(body, headers), kind) if kind.lower().startswith(("text/", "application/xhtml")) else None
     is_html = "html" in kind.lower()
     source = {"refers_to": row["record_id"], "target_uri": row["target_uri"], "date": row["date"],
               "payload_digest": row["payload_digest"] or digest(body), "source_headers": headers}
@@ -105,7 +179,8 @@ def derivatives(responses: DataFrame) -> DataFrame:
 
     ``responses`` has (record_id, target_uri, date, payload_digest, content), the content being
     the HTTP response as bytes. Null content is an empty response; a missing digest is computed.
-    A response without a text type gets a metadata record alone. Repeated responses give
+    Digest and length of the payload are those of the body as received; its text is read without
+    chunks and compression. A response without a text type gets a metadata record alone. Repeated responses give
     repeated records.
     """
     columns = ["record_id", "target_uri", "date", "payload_digest"]

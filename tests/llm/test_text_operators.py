@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import zlib
@@ -255,3 +256,36 @@ def test_archive_derivatives(spark):
     assert meta["concurrent_to"] == text["record_id"] and "http-status: 404" in meta["content"]
     assert got["<r2>", "conversion"]["content"] == "" and ("<r3>", "conversion") not in got
     assert web_archive.warc_text(web_archive.derivatives(table)).where(F.col("record").startswith("WARC/1.0\r\n")).count() == 5
+
+
+def test_archived_bodies_are_read_without_their_codings():
+    # Made-up pages, some of them broken on purpose.
+    page = ("<title>Tea</title><a href='/x'>" + words(random.Random(9), 3000) + "</a>").encode()
+    raw = zlib.compressobj(wbits=-15)
+    coded = {"gzip": gzip.compress(page[:99]) + gzip.compress(page[99:]), "deflate": zlib.compress(page),
+             "Deflate": raw.compress(page) + raw.flush(), "br": pa.compress(page, "brotli", asbytes=True),
+             "zstd": pa.compress(page, "zstd", asbytes=True), "identity": page}
+
+    def chunks(body):
+        return b"".join(b"%X;a=b\r\n%s\r\n" % (len(c), c) for c in (body[:7], body[7:500], body[500:]) if c) + b"0\r\n\r\n"
+
+    def read(body, content="", transfer=""):
+        return web_archive.plain_body(body, {"content-encoding": content, "transfer-encoding": transfer})
+
+    for name, body in coded.items():
+        assert read(body, name) == read(chunks(body), name, "chunked") == read(page, name) == page, name
+        assert read(chunks(body), "", f"{name}, chunked") == page
+        cut = read(chunks(body)[:-len(body) // 3], name, "chunked")
+        assert page.startswith(cut) and (len(cut) > len(page) // 3 or name == "zstd"), name  # that is one block
+    assert read(zlib.compress(coded["gzip"]), "gzip, deflate") == page
+    fault = bytearray(gzip.compress(page))
+    fault[len(fault) // 2:] = b"\xff" * 50
+    assert read(bytes(fault), "gzip")[:2000] == page[:2000]
+    assert read(gzip.compress(page)[:12], "gzip") == b""
+    assert read(b"5\r\nabcde\r\nno size", "", "chunked") == b"abcdeno size" and read(page, "", "chunked") == page
+
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks(coded["gzip"])
+    row = {"record_id": "<r>", "target_uri": None, "date": None, "payload_digest": None, "content": block}
+    meta, text = web_archive.derivatives_of(row)
+    assert "title: Tea" in meta["content"] and "outlink: /x" in meta["content"] and text["content"].startswith("Tea")
+    assert text["payload_digest"] == web_archive.digest(chunks(coded["gzip"]))
