@@ -1,13 +1,15 @@
 """Reply structure from quoted text.
 
 Messages quote what they answer in lines that begin with ">", and quotes within quotes with
-more of them. Each quoted line, and all that a message quotes at one level, is normalised and
-hashed, and the latest earlier message of the same conversation with that text is its source.
+more of them. Each quoted line, paragraph and longer sentence, and all that a message quotes at
+one level, is normalised and hashed, and the latest earlier message of the same conversation with
+that text is its source. Paragraphs and sentences are found again where a mail program has
+wrapped the quoted lines anew, also if only some of them are quoted, with answers in between.
 The source of most text at the lowest level is the message replied to. Following replies
 upwards gives threads, which are returned in reply order without any quotes.
 
 All steps are DataFrame functions. Sources are found with a running window over (conversation,
-hash), which reads every line once; a line that recurs in many messages makes no pairs.
+hash), which reads every passage once; a line that recurs in many messages makes no pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +21,13 @@ from quarry.session import cut_lineage
 
 MARKS = r"^((?:\s{0,3}>)+)"
 
+SENTENCE_END = r"[.!?…]+[^\p{L}\p{N}]+|[。！？]+"
+SENTENCE = 20  # characters from which a sentence is told apart from phrases such as "e.g."
+
+
+def _normal(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
 
 def _lines(text: Column) -> Column:
     """Array of (level, body, norm) for each line; the level counts its quote marks."""
@@ -26,20 +35,40 @@ def _lines(text: Column) -> Column:
         marks = F.regexp_extract(line, MARKS, 1)
         level = F.length(F.regexp_replace(marks, "[^>]", ""))
         body = F.when(level > 0, F.regexp_replace(line, MARKS + r"\s?", "")).otherwise(line)
-        norm = F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
-        return F.struct(level.alias("level"), body.alias("body"), norm.alias("norm"))
+        return F.struct(level.alias("level"), body.alias("body"), _normal(body).alias("norm"))
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Array of arrays: neighbouring lines of one level, without those that have no letters."""
+    def opens(at: Column) -> Column:
+        line, last = F.get(lines, at - 1), F.get(lines, at - 2)
+        return (line["norm"] != "") & ((at == 1) | (line["level"] != last["level"]) | (last["norm"] == ""))
+
+    def closes(at: Column) -> Column:
+        line, then = F.get(lines, at - 1), F.get(lines, at)
+        return (line["norm"] != "") & ((at == F.size(lines)) | (line["level"] != then["level"]) | (then["norm"] == ""))
+
+    places = F.sequence(F.lit(1), F.size(lines))
+    return F.zip_with(F.filter(places, opens), F.filter(places, closes), lambda a, b: F.slice(lines, a, b - a + 1))
+
+
 def _passages(lines: Column) -> Column:
-    """Array of (level, hash, size): each line with letters, and each level's lines as one."""
+    """Array of (level, hash, size): lines with letters, paragraphs, sentences, and each level's lines as one."""
+    def parts(block: Column) -> Column:
+        sentences = F.split(F.array_join(F.transform(block, lambda x: x["body"]), " "), SENTENCE_END)
+        norms = F.concat(F.array(F.array_join(F.transform(block, lambda x: x["norm"]), " ")),
+                         F.filter(F.transform(sentences, _normal), lambda x: F.length(x) >= SENTENCE))
+        return F.transform(norms, lambda x: F.struct(F.get(block, F.lit(0))["level"].alias("level"), x.alias("norm")))
+
     real = F.filter(lines, lambda x: x["norm"] != "")
     levels = F.array_distinct(F.transform(real, lambda x: x["level"]))
     whole = F.transform(levels, lambda level: F.struct(level.alias("level"), F.array_join(F.transform(
         F.filter(real, lambda x: x["level"] == level), lambda x: x["norm"]), " ").alias("norm")))
     single = F.transform(real, lambda x: F.struct(x["level"].alias("level"), x["norm"].alias("norm")))
-    return F.transform(F.array_distinct(F.concat(single, whole)), lambda x: F.struct(
+    blocks = F.flatten(F.transform(_paragraphs(lines), parts))
+    return F.transform(F.array_distinct(F.concat(single, whole, blocks)), lambda x: F.struct(
         x["level"].alias("level"), F.xxhash64(x["norm"]).alias("hash"), F.length(x["norm"]).alias("size")))
 
 

@@ -245,6 +245,20 @@ def test_reply_threads(spark):
     assert got[2, 0]["text"] == "" and got[None, 0]["text"] == "alone"
 
 
+def test_wrapped_quotes_with_answers_between_are_linked(spark):
+    # Made-up messages: 2 and 3 quote parts of 0 with new line ends, 4 quotes what nobody wrote.
+    first = ("The boat leaves at nine from\nthe old harbour, so be early.\n\nBring a warm coat and\nsomething to eat."
+             "\n\nWho has the keys? We looked for them all over the house, e.g. in the kitchen.")
+    rows = [(1, 0, "a", first), (1, 1, "b", "I come later."),
+            (1, 2, "c", "> The boat leaves at\n> nine from the old\n> harbour, so be early.\nFine.\n> Bring a warm\n> coat and something\n> to eat.\nYes."),
+            (1, 3, "d", "> We looked for them all\n> over the house, e.g. in\n> the kitchen.\nI have them."),
+            (1, 4, "e", "> Take my car, e.g. in\n> the morning.\nNo.")]
+    got = {r["turn"]: r for r in quotations.reply_threads(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert [got[t]["reply_to"] for t in range(5)] == [None, None, 0, 0, None]
+    assert got[2]["text"] == "Fine.\nYes."
+
+
 def test_archive_derivatives(spark):
     page = b"HTTP/1.1 404 Not Found\r\nContent-Type: text/html\r\n\r\n<title>A &amp; B</title><p>One<b>two</b><script>x<y</script><p>3 &lt; 4"
     rows = [("<r1>", "http://a.example", "2024", "sha1:X", page), ("<r2>", None, None, None, None),
