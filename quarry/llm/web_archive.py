@@ -3,7 +3,7 @@
 Each HTTP response record gives a ``metadata`` record (status, title, links and sizes) and,
 if it holds text, a ``conversion`` record with the readable text. Both name the response
 they refer to and keep its address, date, payload digest and HTTP headers; the metadata
-record also names the conversion.
+record also names the conversion and lists the HTTP headers among its fields.
 """
 
 from __future__ import annotations
@@ -159,6 +159,7 @@ def derivatives_of(row: dict) -> Iterator[dict]:
               "payload_digest": row["payload_digest"] or digest(body), "source_headers": headers}
     conversion = derived_id(row["record_id"], "conversion") if text is not None else None
     fields = [("http-status", status), ("http-content-type", kind), ("payload-length", len(body))]
+    fields += [(f"http-header-{name}", " ".join(value.split())) for name, value in headers.items()]
     if text is not None and is_html:
         title = TITLE.search(text)
         fields.append(("title", " ".join(html.unescape(title[1]).split()) if title else None))
@@ -201,7 +202,8 @@ def warc_text(records: DataFrame) -> DataFrame:
     """(record_id, record): derived records as they stand in an archive file, headers included."""
     names = {"type": "WARC-Type", "record_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To",
              "concurrent_to": "WARC-Concurrent-To", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
-             "block_digest": "WARC-Block-Digest", "content_type": "Content-Type", "content_length": "Content-Length"}
+             "payload_digest": "WARC-Payload-Digest", "block_digest": "WARC-Block-Digest",
+             "content_type": "Content-Type", "content_length": "Content-Length"}
     lines = [F.concat(F.lit(f"{name}: "), F.col(c).cast("string"), F.lit("\r\n")) for c, name in names.items()]
     head = F.concat(F.lit("WARC/1.0\r\n"), *[F.coalesce(line, F.lit("")) for line in lines], F.lit("\r\n"))
     return records.select("record_id", F.concat(head, "content", F.lit("\r\n\r\n")).alias("record"))

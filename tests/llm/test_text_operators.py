@@ -270,6 +270,10 @@ def test_archive_derivatives(spark):
     assert meta["concurrent_to"] == text["record_id"] and "http-status: 404" in meta["content"]
     assert got["<r2>", "conversion"]["content"] == "" and ("<r3>", "conversion") not in got
     assert web_archive.warc_text(web_archive.derivatives(table)).where(F.col("record").startswith("WARC/1.0\r\n")).count() == 5
+    records = {r["record_id"]: r["record"] for r in web_archive.warc_text(web_archive.derivatives(table)).collect()}
+    for r in (text, meta):
+        assert "\r\nWARC-Payload-Digest: sha1:X\r\n" in records[r["record_id"]].partition("\r\n\r\n")[0]
+    assert "\r\nhttp-header-content-type: text/html\r\n" in records[meta["record_id"]].partition("\r\n\r\n")[2]
 
 
 def test_archived_bodies_are_read_without_their_codings():
