@@ -1,15 +1,15 @@
 """Quality rules: plain text statistics first, then a learned verdict on what passes them.
 
-The learned part is a logistic regression on hashed words and character trigrams of each
-text. Its probabilities are calibrated on labelled rows that took no part in the fit, and a
-text is kept from a fixed probability on. All of it is a sum over words, so a task scores
-each distinct word once per batch.
+The learned part is a logistic regression on hashed words, pairs of neighbouring words and
+character trigrams of each text, so that the order of words counts too. Its probabilities are calibrated on labelled rows that took no part in the fit, and a
+text is kept from a fixed probability on. All of it is a sum over words and pairs; apart from
+the pairs, a task scores each distinct word once per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -96,20 +96,29 @@ def word_buckets(vocab: pa.Array) -> np.ndarray:
     return (string_hashes(vocab) % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def pair_buckets(words: Words) -> np.ndarray:
+    """Bucket of each word with the word after it, which for a text's last word is in another text."""
+    hashes = string_hashes(words.vocab)[words.ids] if len(words.ids) else np.zeros(0, np.uint64)
+    return (window_hashes(hashes, 2) % np.uint64(BUCKETS)).astype(np.int64)
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray  # words, then trigrams
     bias: float
     scale: float         # calibration: probability = sigmoid(scale * margin + shift)
     shift: float
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(BUCKETS, np.float32))  # weights of word pairs
 
     def margins(self, words: Words) -> np.ndarray:
-        """Mean over a text's words of the word's weight plus the mean weight of its trigrams."""
+        """Mean over a text's words of the weights of the word and its pair with the next, and its trigrams' mean."""
         grams, starts = trigrams(words.vocab)
         sizes = np.maximum(np.diff(starts), 1)
         value = (self.weights[word_buckets(words.vocab)]
                  + segment_sums(self.weights[grams].astype(np.float64), starts) / sizes)
-        return self.bias + words.total(value[words.ids]) / np.maximum(words.counts, 1)
+        value, owner = value[words.ids], words.owners
+        value[:-1] += np.where(owner[:-1] == owner[1:], self.pairs[pair_buckets(words)], 0)
+        return self.bias + words.total(value) / np.maximum(words.counts, 1)
 
     def probabilities(self, words: Words) -> np.ndarray:
         return sigmoid(self.scale * self.margins(words) + self.shift)
@@ -120,16 +129,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
         grams, starts = trigrams(words.vocab)
-        first, sizes = word_buckets(words.vocab), np.diff(starts)
+        first, sizes, pairs = word_buckets(words.vocab), np.diff(starts), pair_buckets(words) + 2 * BUCKETS
         buckets, values = [], []
         for a, b in zip(words.starts, words.starts[1:]):
             ids, n = np.unique(words.ids[a:b], return_counts=True)
-            n = n / max(1, b - a)
+            n, near = n / max(1, b - a), pairs[a:max(a, b - 1)]
             own = np.concatenate([grams[starts[i]:starts[i + 1]] for i in ids]) if len(ids) else grams[:0]
-            where, back = np.unique(np.concatenate([first[ids], own]), return_inverse=True)
+            where, back = np.unique(np.concatenate([first[ids], own, near]), return_inverse=True)
             buckets.append(where.astype(np.int32))
-            values.append(np.bincount(back, np.concatenate([n, np.repeat(n / np.maximum(sizes[ids], 1), sizes[ids])]))
-                          .astype(np.float32))
+            values.append(np.bincount(back, np.concatenate([
+                n, np.repeat(n / np.maximum(sizes[ids], 1), sizes[ids]), np.full(len(near), 1 / max(1, b - a))]))
+                .astype(np.float32))
         yield pa.RecordBatch.from_arrays(
             [batch.column("fold"), batch.column("label"), pa.array(buckets, pa.list_(pa.int32())),
              pa.array(values, pa.list_(pa.float32()))], ["fold", "label", "buckets", "values"])
@@ -161,9 +171,9 @@ def fit(docs: DataFrame, labels: DataFrame, where: Column | None = None, max_row
 
     def gradient(w: np.ndarray) -> np.ndarray:
         slope = (sigmoid(margins(w)) - label) * used / used.sum()
-        return np.append(np.bincount(columns, slope[owner] * values, 2 * BUCKETS) + penalty * w[:-1], slope.sum())
+        return np.append(np.bincount(columns, slope[owner] * values, 3 * BUCKETS) + penalty * w[:-1], slope.sum())
 
-    fitted = descend(np.zeros(2 * BUCKETS + 1), gradient, steps, 0.5)
+    fitted = descend(np.zeros(3 * BUCKETS + 1), gradient, steps, 0.5)
     line = np.array([1.0, 0.0])
     check = held if held.any() and 0 < label[held].mean() < 1 else ~held
     margin = margins(fitted)[check]
@@ -173,7 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame, where: Column | None = None, max_row
         return np.array([slope @ margin + 1e-3 * (x[0] - 1.0), slope.sum()])
 
     scale, shift = descend(line, line_gradient, 300, 0.05)
-    return QualityModel(fitted[:-1].astype(np.float32), float(fitted[-1]), float(scale), float(shift))
+    weights = fitted[:-1].astype(np.float32)
+    return QualityModel(weights[:2 * BUCKETS], float(fitted[-1]), float(scale), float(shift), weights[2 * BUCKETS:])
 
 
 def judge(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text",

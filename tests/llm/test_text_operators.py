@@ -138,6 +138,21 @@ def test_quality_statistics_by_brute_force(docs):
     assert got == want
 
 
+def test_quality_depends_on_word_order(spark):
+    rng, rows = random.Random(10), []
+    vocab = list(dict.fromkeys(words(rng, 80).split()))
+    for i in range(600):
+        at = rng.randrange(len(vocab))
+        text = (vocab[at:] + vocab[:at])[:40]
+        if i % 2:
+            rng.shuffle(text)
+        rows.append((i, " ".join(text), 1 - i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(table.where("doc_id < 400"), table.select("doc_id", "quality"))
+    got = {r["key"]: r["kept"] for r in quality.judge(table.where("doc_id >= 400"), model).collect()}
+    assert sum(kept == (i % 2 == 0) for i, kept in got.items()) > 190
+
+
 def test_strict_personal_data_equals_plain_patterns():
     rng = random.Random(4)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
