@@ -90,18 +90,30 @@ def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 # --------------------------------------------------------------------------------- tree
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function of positive numbers, by Stirling's series."""
-    small = np.where(x < 8, x, 1.0)
-    shift = np.where(x < 8, np.log(small * (small + 1) * (small + 2) * (small + 3) * (small + 4) * (small + 5)
-                                   * (small + 6) * (small + 7)), 0.0)
+    """Natural logarithm of the gamma function of positive numbers, by Stirling's series from 8 on."""
+    shift = sum(np.where(x < 8, np.log(x + k), 0.0) for k in range(8))
     z = np.where(x < 8, x + 8, x)
-    series = 1 / (12 * z) - 1 / (360 * z ** 3) + 1 / (1260 * z ** 5) - 1 / (1680 * z ** 7)
-    return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + series - shift
+    return ((z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z ** 3)
+            + 1 / (1260 * z ** 5) - 1 / (1680 * z ** 7) - shift)
+
+
+# Values for small counts, which are most of them.
+SMALL = {shift: log_gamma(np.arange(4096) + shift) for shift in (0.5, 1.0)}
+
+
+def log_gamma_after(counts: np.ndarray, shift: float) -> np.ndarray:
+    """``log_gamma(counts + shift)`` of whole numbers."""
+    table = SMALL[shift]
+    out = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(table))
+    out[large] = log_gamma(counts[large] + shift)
+    return out
 
 
 def estimate(total: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a sequence with these counts under Krichevsky and Trofimov's estimator."""
-    return log_gamma(total - ones + 0.5) + log_gamma(ones + 0.5) - log_gamma(total + 1.0) - np.log(np.pi)
+    return (log_gamma_after(total - ones, 0.5) + log_gamma_after(ones, 0.5) - log_gamma_after(total, 1.0)
+            - np.log(np.pi))
 
 
 def weighted(own: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -353,8 +365,9 @@ def scored(batch: pa.RecordBatch, codes: np.ndarray, values: np.ndarray, n_token
     stream, starts = symbols(texts)
     gained = np.zeros(len(stream), np.float32)
     for at, own in context_codes(stream):
-        spoken = np.flatnonzero((own & np.uint64(255)) != START)
-        gained[at + spoken] = log_p[np.searchsorted(context, own[spoken])]
+        order = np.argsort(own)  # look-ups in order are many times faster
+        order = order[(own[order] & np.uint64(255)) != START]
+        gained[at + order] = log_p[np.searchsorted(context, own[order])]
     score = np.add.reduceat(gained, starts, dtype=np.float64) / np.log(10)
 
     words = split_words(texts)
