@@ -105,7 +105,7 @@ def log_gamma_after(counts: np.ndarray, shift: float) -> np.ndarray:
     """``log_gamma(counts + shift)`` of whole numbers."""
     table = SMALL[shift]
     out = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
-    large = np.flatnonzero(counts >= len(table))
+    large = counts >= len(table)
     out[large] = log_gamma(counts[large] + shift)
     return out
 
