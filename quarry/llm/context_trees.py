@@ -8,10 +8,10 @@ context-tree weighting derives from how well each depth codes the training texts
 
 The counts grow with the corpus, so no task and not the driver ever holds them all. Texts are
 put into slices of about ``SLICE_BYTES``. Each slice asks once for every distinct context with its
-next byte that it holds; the corpus-wide counts of these are turned into log probabilities in
-groups that share their last two context bytes, and go back to the slices that asked. Only the
-contexts of 0 and 1 bytes, at most 65,536 nodes, pass through the driver. The counts of words
-travel the same way.
+next byte that it holds. Contexts with the same last two bytes meet in one of ``BUCKETS`` buckets,
+where their counts are added up and turned into log probabilities, which go back to the slices that
+asked. Only the contexts of 0 and 1 bytes, at most 65,536 nodes, pass through the driver. The counts
+of words travel the same way.
 
 Before all this, A-Z become lower-case, and white space between words becomes one space. The
 model therefore gives a probability to the same sequence of words as the word counts do.
@@ -25,17 +25,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import slices, split_words, string_hashes
-from quarry.session import scratch_path
+from quarry.llm.words import mix, slices, split_words, string_hashes
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import read_table
 
 DEPTH = 5
 SLICE_BYTES = 16 << 20
 # Bytes of text, or contexts, worked on at a time inside a task.
 BLOCK = 1 << 20
+# Groups of contexts, and as many of words.
+BUCKETS = 512
+# Slices that one copy of a bucket's probabilities answers.
+PER_COPY = 2000
 # Symbols around a text; neither byte occurs in UTF-8.
 START, END = 0xFE, 0xFF
 HALF = np.log(0.5)
@@ -184,57 +189,6 @@ def shallow_nodes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a.reshape(2, -1), ((1 - no_byte) * (1 - one_byte)).ravel()
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(codes, counts) of sorted rows, cut only between different pairs of last context bytes."""
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        codes = np.concatenate([codes, batch.column("code").to_numpy().astype(np.uint64)])
-        counts = np.concatenate([counts, batch.column("n").to_numpy()])
-        if len(codes) >= BLOCK // 4:
-            pair = codes >> np.uint64(8 * (DEPTH - 1))
-            cut = int(np.searchsorted(pair, pair[-1]))
-            if cut:
-                yield codes[:cut], counts[:cut]
-                codes, counts = codes[cut:], counts[cut:]
-    if len(codes):
-        yield codes, counts
-
-
-def context_probabilities(counts: DataFrame) -> DataFrame:
-    """(code, value): natural log probability of each code's symbol after its context.
-
-    ``counts`` (code, n) lists every context with its next byte, 0 for those not seen in training.
-    """
-    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = (counts.repartition(parts, F.shiftright("code", 8 * (DEPTH - 1)))
-               .sortWithinPartitions("code"))
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, n in whole_groups(batches):
-            for bit, _, (firsts, total, ones, below) in deep_nodes(codes, n):
-                node, at = np.unique(node_number(firsts, bit), return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node)] + [pa.array(np.bincount(at, x)) for x in (total, ones, below)],
-                    ["node", "total", "ones", "below"])
-
-    top = (grouped.mapInArrow(sums, "node long, total double, ones double, below double")
-           .groupBy("node").agg(F.sum("total"), F.sum("ones"), F.sum("below")))  # at most 65,536 rows
-    rows = np.array([tuple(r) for r in top.collect()]).reshape(-1, 4)
-    shared = counts.sparkSession.sparkContext.broadcast(shallow_nodes(rows))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = shared.value
-        for codes, n in whole_groups(batches):
-            value = np.zeros(len(codes))
-            for bit, mixed, _ in deep_nodes(codes, n):
-                node = node_number(codes, bit)
-                decision = (codes >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
-                value += np.log(a[decision, node] + b[node] * mixed)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(value)], ["code", "value"])
-
-    return grouped.mapInArrow(run, "code long, value double")
-
-
 # ------------------------------------------------------------------------------- corpus
 
 def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -267,20 +221,51 @@ def sliced(docs: DataFrame) -> DataFrame:
 
     path = scratch_path(docs.sparkSession, "text-slices")
     (docs.withColumn("first", F.monotonically_increasing_id())
-     .mapInArrow(run, "slice long, key long, text string, learns boolean").write.parquet(path))
+     .mapInArrow(run, "slice long, key long, text string, learns boolean")
+     .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
+# ------------------------------------------------------------------------------ buckets
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers of eight bytes each, their first bytes together, then their second ones and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(1).compress(planes.tobytes())
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def unpack_codes(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
+def bucket_rows(codes: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """(bucket, codes, numbers): sorted codes dealt to buckets by their last two context bytes, or by word."""
+    is_word = codes >= WORD_BIT
+    buckets = mix(np.where(is_word, codes, codes >> np.uint64(8 * (DEPTH - 1)))) % np.uint64(BUCKETS)
+    buckets = buckets.astype(np.int32) + BUCKETS * is_word
+    order = np.argsort(buckets, kind="stable")
+    codes, numbers, buckets = codes[order], numbers[order], buckets[order]
+    cuts = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist(), len(codes)]
+    ranges = list(zip(cuts, cuts[1:]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(buckets[cuts[:-1]], pa.int32()),
+         pa.array([pack(np.diff(codes[a:b], prepend=np.uint64(0))) for a, b in ranges], pa.binary()),
+         pa.array([pack(numbers[a:b]) for a, b in ranges], pa.binary())], ["bucket", "codes", "numbers"])
+
+
 def slice_codes(texts: DataFrame) -> DataFrame:
-    """Write (slice, code, n): the codes that each slice holds, with their counts in training texts."""
+    """Write (slice, bucket, codes, numbers): the codes in each slice, with their counts in training texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, found = None, []
 
         def rows() -> pa.RecordBatch:
-            codes, n = merged(found)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(codes), current)), pa.array(codes.astype(np.int64)), pa.array(n)],
-                ["slice", "code", "n"])
+            out = bucket_rows(*merged(found))
+            return out.add_column(0, "slice", pa.array(np.full(out.num_rows, current)))
 
         for number, batch in by_slice(batches):
             if number != current and found:
@@ -298,10 +283,116 @@ def slice_codes(texts: DataFrame) -> DataFrame:
             yield rows()
 
     path = scratch_path(texts.sparkSession, "slice-codes")
-    texts.mapInArrow(run, "slice long, code long, n long").write.parquet(path)
+    (texts.mapInArrow(run, "slice long, bucket int, codes binary, numbers binary")
+     .write.option("compression", "none").parquet(path))
     return texts.sparkSession.read.parquet(path)
 
 
+def corpus_counts(asked: DataFrame) -> DataFrame:
+    """(bucket, codes, numbers): the counts of all slices added up, one row for each bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found, size = None, [], 0
+        for batch in batches:
+            for bucket, codes, n in zip(*(batch.column(c).to_pylist() for c in ("bucket", "codes", "numbers"))):
+                if bucket != current and found:
+                    yield bucket_rows(*merged(found))
+                    found, size = [], 0
+                current = bucket
+                found.append((unpack_codes(codes), unpack(n, np.int64)))
+                size += len(found[-1][0])
+                if size > BLOCK + 2 * len(found[0][0]):
+                    found = [merged(found)]
+                    size = len(found[0][0])
+        if found:
+            yield bucket_rows(*merged(found))
+
+    parts = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(asked.select("bucket", "codes", "numbers").repartition(parts, "bucket")
+                       .sortWithinPartitions("bucket").mapInArrow(run, "bucket int, codes binary, numbers binary"))
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(codes, counts), sorted, of one or several buckets; those of contexts and words come apart."""
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        for codes, n in zip(batch.column("codes").to_pylist(), batch.column("numbers").to_pylist()):
+            table = (unpack_codes(codes), unpack(n, np.int64))
+            if found and ((found[0][0][0] ^ table[0][0]) >= WORD_BIT or sum(len(c) for c, _ in found) > BLOCK // 8):
+                yield merged(found)
+                found = []
+            found.append(table)
+    if found:
+        yield merged(found)
+
+
+def probabilities(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """(bucket, codes, numbers) with natural log probabilities of symbols after their context, and counts of words.
+
+    Also returns the number of all training tokens and of different ones.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n in whole_buckets(batches):
+            if codes[0] >= WORD_BIT:
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (-1, float(n.sum()), float((n > 0).sum()), 0.0)],
+                                                 ["node", "total", "ones", "below"])
+                continue
+            for bit, _, (firsts, *values) in deep_nodes(codes, n):
+                node, at = np.unique(node_number(firsts, bit), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(node)] + [pa.array(np.bincount(at, x)) for x in values],
+                                                 ["node", "total", "ones", "below"])
+
+    top = (counts.mapInArrow(sums, "node long, total double, ones double, below double")
+           .groupBy("node").agg(F.sum("total"), F.sum("ones"), F.sum("below")).collect())  # at most 65,537 rows
+    words = next((r for r in top if r[0] == -1), (-1, 0.0, 0.0, 0.0))
+    nodes = np.array([tuple(r) for r in top if r[0] != -1]).reshape(-1, 4)
+    shared = counts.sparkSession.sparkContext.broadcast(shallow_nodes(nodes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = shared.value
+        for codes, n in whole_buckets(batches):
+            value = n.astype(np.float64)
+            if codes[0] < WORD_BIT:
+                value = np.zeros(len(codes))
+                for bit, mixed, _ in deep_nodes(codes, n):
+                    node = node_number(codes, bit)
+                    decision = (codes >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64)
+                    value += np.log(a[decision, node] + b[node] * mixed)
+                value = value.astype(np.float32).astype(np.float64)  # shorter once compressed
+            yield bucket_rows(codes, value)
+
+    return counts.mapInArrow(run, "bucket int, codes binary, numbers binary"), int(words[1]), int(words[2])
+
+
+def answers(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """(slice, codes, numbers): what ``known`` says about the codes that each slice asked for.
+
+    With very many slices, copies of a bucket share the work.
+    """
+    copies = -(-asked.select("slice").distinct().count() // PER_COPY)
+    parts = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (known.withColumns({"copy": F.explode(F.sequence(F.lit(0), F.lit(max(copies, 1) - 1))),
+                               "slice": F.lit(None).cast("long")})
+            .unionByName(asked.select("slice", "bucket", "codes", F.lit(None).cast("binary").alias("numbers"),
+                                      F.pmod(F.xxhash64("slice"), F.lit(max(copies, 1))).cast("int").alias("copy")))
+            .repartition(parts, "bucket", "copy").sortWithinPartitions("bucket", "copy", F.col("slice").asc_nulls_first()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = numbers = None
+        for batch in batches:
+            out = []
+            for number, own, given in zip(*(batch.column(c).to_pylist() for c in ("slice", "codes", "numbers"))):
+                if number is None:
+                    codes, numbers = unpack_codes(own), unpack(given, np.float64)
+                else:
+                    out.append((number, own, pack(numbers[np.searchsorted(codes, unpack_codes(own))])))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["slice", "codes", "numbers"])
+
+    return rows.select("slice", "codes", "numbers").mapInArrow(run, "slice long, codes binary, numbers binary")
+
+
+# ------------------------------------------------------------------------------- scores
+
 def text_scores(docs: DataFrame, learns: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score each text by a model of those for which ``learns`` is true.
 
@@ -321,34 +412,28 @@ def text_scores(docs: DataFrame, learns: Column, key: str = "doc_id", text: str
     texts = sliced(docs.select(F.col(key).cast("long").alias("key"), plain_text(text).alias("text"),
                                F.coalesce(learns, F.lit(False)).alias("learns")))
     asked = slice_codes(texts)
-    path = scratch_path(spark, "code-counts")
-    asked.groupBy("code").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    n_tokens, n_distinct = (counts.where("code < 0 and n > 0")
-                            .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
-    values = (context_probabilities(counts.where("code >= 0"))
-              .union(counts.where("code < 0").select("code", F.col("n").cast("double"))))
-    answers = asked.join(values, "code").select("slice", "code", "value")
+    known, n_tokens, n_distinct = probabilities(corpus_counts(asked))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A slice's answers come before its texts.
-    rows = (answers.withColumns({"key": F.lit(None).cast("long"), "text": F.lit(None).cast("string")})
-            .unionByName(texts.select("slice", "key", "text"), allowMissingColumns=True)
-            .repartition(parts, "slice").sortWithinPartitions("slice", F.col("text").isNotNull(), "code"))
+    rows = (answers(asked, known).unionByName(texts.select("slice", "key", "text"), allowMissingColumns=True)
+            .repartition(parts, "slice").sortWithinPartitions("slice", F.col("text").isNotNull()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, known = None, []
+        current, found, table = None, [], None
         for number, batch in by_slice(batches):
             if number != current:
-                current, known = number, []
+                current, found, table = number, [], None
             is_text = pc.is_valid(batch.column("text"))
-            table = batch.filter(pc.invert(is_text))
-            if table.num_rows:
-                known.append((table.column("code").to_numpy().view(np.uint64), table.column("value").to_numpy()))
+            told = batch.filter(pc.invert(is_text))
+            found += [(unpack_codes(c), unpack(n, np.float64)) for c, n in
+                      zip(told.column("codes").to_pylist(), told.column("numbers").to_pylist())]
             batch = batch.filter(is_text)
             if batch.num_rows:
-                if len(known) > 1:
-                    known = [tuple(np.concatenate(x) for x in zip(*known))]
-                yield scored(batch, *known[0], n_tokens, n_distinct)
+                if table is None:
+                    codes, numbers = (np.concatenate(x) for x in zip(*found))
+                    order = np.argsort(codes)
+                    table, found = (codes[order], numbers[order]), []
+                yield scored(batch, *table, n_tokens, n_distinct)
 
     return rows.mapInArrow(run, "key long, n_tokens long, n_known long, train_tokens long, base_score double, "
                                 "score double, bits_per_byte double")
@@ -356,10 +441,10 @@ def text_scores(docs: DataFrame, learns: Column, key: str = "doc_id", text: str
 
 def scored(batch: pa.RecordBatch, codes: np.ndarray, values: np.ndarray, n_tokens: int,
            n_distinct: int) -> pa.RecordBatch:
-    """The result rows of a batch of texts; ``codes`` are sorted as signed numbers."""
-    first_context = int(np.searchsorted(codes.view(np.int64), 0))
-    word_codes, word_counts = codes[:first_context], values[:first_context]
-    context, log_p = codes[first_context:], values[first_context:]
+    """The result rows of a batch of texts, from the sorted codes of their slice and what is known of them."""
+    first_word = int(np.searchsorted(codes, WORD_BIT))
+    word_codes, word_counts = codes[first_word:], values[first_word:]
+    context, log_p = codes[:first_word], values[:first_word]
     texts = batch.column("text")
 
     stream, starts = symbols(texts)
