@@ -46,6 +46,41 @@ def parse_mixed_date(col: Column | str) -> Column:
     return result
 
 
+# How a date may be typed: field order, pattern in lower case, and the groups of year, month and day.
+# In the patterns, MONTH stands for a month's name or a short form of it.
+_SPELLINGS = [
+    ("mdy", r"MONTH (\d{1,2}),? (\d{4})", 3, 1, 2),
+    ("mdy", r"(\d{1,2})/(\d{1,2})/(\d{4})", 3, 1, 2),
+    ("dmy", r"(\d{1,2}) MONTH (\d{4})", 3, 2, 1),
+    ("dmy", r"(\d{1,2})\.(\d{1,2})\.(\d{2})", 3, 2, 1),
+    ("ymd", r"(\d{4})-(\d{1,2})-(\d{1,2})", 1, 2, 3),
+]
+
+
+def parse_typed_date(col: Column | str) -> Column:
+    """A struct (date, field_order) of a date typed in any usual spelling, both null if it is none.
+
+    Case and white space around the date do not matter. A month is its English name, the first three
+    letters or ``Sept``; a short form may end in a full stop. A year of two digits is 20YY.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    short = [m[:3] for m in MONTHS]
+    month_name = rf"({'|'.join(MONTHS)}|(?:{'|'.join([*short, 'sept'])})\.?)"
+    date, order = F.lit(None).cast("date"), F.lit(None).cast("string")
+    for name, spelling, year, month, day in _SPELLINGS:
+        pattern = f"^{spelling.replace('MONTH', month_name)}$"
+        parts = {field: F.regexp_extract(text, pattern, group)
+                 for field, group in (("year", year), ("month", month), ("day", day))}
+        number = F.coalesce(parts["month"].try_cast("int"), F.array_position(
+            F.array(*[F.lit(m) for m in short]), F.substring(parts["month"], 1, 3)))
+        years = parts["year"].try_cast("int") + F.when(F.length(parts["year"]) == 2, 2000).otherwise(0)
+        found = F.when(text.rlike(pattern), F.try_to_date(
+            F.format_string("%04d-%02d-%02d", years, number.cast("int"), parts["day"].try_cast("int")), "yyyy-MM-dd"))
+        date, order = F.coalesce(date, found), F.coalesce(order, F.when(found.isNotNull(), name))
+    return F.struct(date.alias("date"), order.alias("field_order"))
+
+
 def whole_years(start: Column, as_of: Column) -> Column:
     """Completed calendar years from ``start`` to ``as_of``; 29 February counts on 28 February."""
     k = F.year(as_of) - F.year(start)

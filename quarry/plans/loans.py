@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import distributions as dist
-from quarry.functions.dates import fractional_years, parse_mixed_date, whole_years
+from quarry.functions.dates import fractional_years, parse_mixed_date, parse_typed_date, whole_years
 from quarry.functions.keys import uniform_sql
 from quarry.operators import metrics as M
 from quarry.operators.common import distinct_by_key
@@ -55,6 +55,12 @@ def loan_application_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.datediff(F.lit(AS_OF_RECEIPT).cast("date"), d) / F.lit(365.25)).alias("years_since"))
 
 
+def loan_date_parse_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signing dates of loans as typed by clerks, with the order of day, month and year in each."""
+    signings = read_table(spark, data_dir, "loan_signings").withColumn("read", parse_typed_date("signed_on"))
+    return signings.select("signing_id", "signed_on", F.col("read.date").alias("signed_date"), "read.field_order")
+
+
 def loan_date_calendar_age(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = applications(spark, data_dir).withColumn("applied_date", parse_mixed_date("applied_on"))
     as_of = F.lit(AS_OF_AGE).cast("date")
@@ -430,3 +436,32 @@ SELECT threshold,
   (SELECT auc FROM auc) AS auc
 FROM t
 """
+
+LOAN_DATE_PARSE_FORMATS_SQL = r"""
+WITH names(name, month) AS (
+  SELECT unnest(['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september',
+                 'october', 'november', 'december']), unnest(range(1, 13))),
+spelled AS (
+  SELECT name AS word, month FROM names
+  UNION SELECT name[1:3], month FROM names UNION SELECT name[1:3] || '.', month FROM names
+  UNION SELECT unnest(['sept', 'sept.']), 9),
+t AS (SELECT signing_id, signed_on, lower(regexp_replace(signed_on, '^\s+|\s+$', '', 'g')) AS s FROM loan_signings),
+parts AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(s, '[a-z.]+ \d{1,2},? \d{4}')
+      THEN ['mdy', split_part(s, ' ', 3), split_part(s, ' ', 1), rtrim(split_part(s, ' ', 2), ',')]
+    WHEN regexp_full_match(s, '\d{1,2}/\d{1,2}/\d{4}')
+      THEN ['mdy', split_part(s, '/', 3), split_part(s, '/', 1), split_part(s, '/', 2)]
+    WHEN regexp_full_match(s, '\d{1,2} [a-z.]+ \d{4}')
+      THEN ['dmy', split_part(s, ' ', 3), split_part(s, ' ', 2), split_part(s, ' ', 1)]
+    WHEN regexp_full_match(s, '\d{1,2}[.]\d{1,2}[.]\d{2}')
+      THEN ['dmy', '20' || split_part(s, '.', 3), split_part(s, '.', 2), split_part(s, '.', 1)]
+    WHEN regexp_full_match(s, '\d{4}-\d{1,2}-\d{1,2}')
+      THEN ['ymd', split_part(s, '-', 1), split_part(s, '-', 2), split_part(s, '-', 3)] END AS p
+  FROM t),
+dated AS (
+  SELECT signing_id, signed_on, p[1] AS field_order,
+         TRY_CAST(p[2] || '-' || lpad(coalesce(CAST(month AS VARCHAR), p[3]), 2, '0') || '-' || lpad(p[4], 2, '0') AS DATE) AS d
+  FROM parts LEFT JOIN spelled ON word = p[3])
+SELECT signing_id, signed_on, d AS signed_date, CASE WHEN d IS NOT NULL THEN field_order END AS field_order FROM dated
+"""

@@ -83,6 +83,12 @@ SCHEMAS: dict[str, T.StructType] = {
                               + [(f, D) for f in TISSUE_FEATURES]),
     "embeddings": _schema([("vec_id", L), ("embedding", T.ArrayType(T.FloatType())),
                            ("label", I)]),
+    "word_vectors": _schema([("word_id", L), ("word", S), ("vector", T.ArrayType(T.FloatType()))]),
+    "loan_signings": _schema([("signing_id", L), ("signed_on", S)]),
+    "image_batches": _schema([
+        ("batch_id", L), ("images", T.ArrayType(T.ArrayType(I))), ("labels", T.ArrayType(S)),
+        ("hidden_weights", T.ArrayType(T.ArrayType(D))), ("hidden_bias", T.ArrayType(D)),
+        ("output_weights", T.ArrayType(T.ArrayType(D))), ("output_bias", T.ArrayType(D))]),
     "documents": _schema([("doc_id", L), ("text", S), ("lang", S), ("source", S),
                           ("n_chars", L)]),
 }
