@@ -104,6 +104,7 @@ def document_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", en
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)],
                 ["key", "start", "length", "ids_crc32", "doc_tokens", "serial"])
+        encoder(spec).known.clear()  # the worker process lives on and serves other stages
 
     return (docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
             .mapInArrow(run, "key long, start long, length long, ids_crc32 long, doc_tokens long, serial long"))

@@ -27,7 +27,7 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?
                     r"|<[!?/][^<>]*>", re.I | re.S)
 BLOCKS = frozenset("""address article aside blockquote body br dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 head
 header hr html li main nav ol option p pre section table td th title tr ul""".split())
-TITLE = re.compile(r"<title\b[^<>]*>(.*?)</title\s*>", re.I | re.S)
+TITLE, TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile(r"</title\s*>", re.I)
 LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s<>"']+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*\"?([\w.:-]+)", re.I)
 CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
@@ -49,6 +49,13 @@ def readable_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str | None:
+    """What stands between the first title tag and the next closing one; null if either is missing."""
+    opened = TITLE.search(page)
+    closed = TITLE_END.search(page, opened.end()) if opened else None
+    return page[opened.end():closed.start()] if closed else None
+
+
 def split_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     """Status, headers (lower-case names) and body of an HTTP response; a bare body has neither."""
     if not block.startswith(b"HTTP/"):
@@ -161,8 +168,8 @@ def derivatives_of(row: dict) -> Iterator[dict]:
     fields = [("http-status", status), ("http-content-type", kind), ("payload-length", len(body))]
     fields += [(f"http-header-{name}", " ".join(value.split())) for name, value in headers.items()]
     if text is not None and is_html:
-        title = TITLE.search(text)
-        fields.append(("title", " ".join(html.unescape(title[1]).split()) if title else None))
+        title = page_title(text)
+        fields.append(("title", None if title is None else " ".join(html.unescape(title).split())))
         fields += [("outlink", html.unescape("".join(m.groups(default="")))) for m in LINK.finditer(text)]
     written = [(derived_id(row["record_id"], "metadata"), "metadata", conversion, "application/warc-fields",
                 "".join(f"{k}: {v}\r\n" for k, v in fields if v is not None))]

@@ -182,7 +182,28 @@ def test_edit_distance_in_a_band():
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         limit = rng.randint(0, 8)
-        assert near_duplicates.banded_distance(near_duplicates.word_masks(a), len(a), b, limit) == min(row[-1], limit + 1)
+        assert near_duplicates.banded_distance(near_duplicates.word_places(a), len(a), b, limit) == min(row[-1], limit + 1)
+
+
+def test_edit_distance_of_long_texts():
+    """Places of rare words are lists; two frequent words get a number each, and the distance works both ways."""
+    rng = random.Random(10)
+    for a in ([f"w{i}" for i in range(30_000)], [rng.choice("xy") for _ in range(30_000)]):
+        b = a[:100] + ["new"] * 7 + a[100:20_000] + a[20_005:]
+        there, back = ((near_duplicates.word_places(x), len(x), y) for x, y in ((a, b), (b, a)))
+        found = near_duplicates.banded_distance(*there, 500)
+        assert found == near_duplicates.banded_distance(*back, 500) and 7 <= found <= 12
+        assert sum(x.bit_length() for x in there[0].values() if isinstance(x, int)) <= 1000 * len(a)
+
+
+def test_sketches_find_scattered_edits():
+    """At least nine in ten pairs at the accepted edit similarity share a sketch."""
+    rng = random.Random(9)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(300)] for _ in range(300)]
+    edited = [["new" if i in hit else w for i, w in enumerate(t)] for t in texts
+              for hit in [set(rng.sample(range(300), round(300 * (1 - near_duplicates.SIMILARITY))))]]
+    a, b = (near_duplicates.sketches(pa.array([" ".join(t) for t in side])) for side in (texts, edited))
+    assert (a == b).any(axis=1).mean() >= 0.88
 
 
 def test_near_duplicates_form_classes(spark, docs, empty):
@@ -291,6 +312,13 @@ def test_archive_derivatives(spark):
     assert "\r\nhttp-header-content-type: text/html\r\n" in records[meta["record_id"]].partition("\r\n\r\n")[2]
 
 
+def test_titles_of_broken_pages():
+    """Unclosed title tags, a megabyte of them here, are passed once."""
+    assert web_archive.page_title("<p><TITLE lang=en> A &amp; b </title >x</title>") == " A &amp; b "
+    assert web_archive.page_title("</title><title>" * 3) == ""
+    assert web_archive.page_title("<title>" * 150_000) is None
+
+
 def test_archived_bodies_are_read_without_their_codings():
     # Made-up pages, some of them broken on purpose.
     page = ("<title>Tea</title><a href='/x'>" + words(random.Random(9), 3000) + "</a>").encode()
