@@ -8,9 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.models.ensembles import Tree, grow, prune_numbers
+from quarry.models import spark_trees
+from quarry.models.ensembles import Tree
 from quarry.models.rules import leaf_tests, node_table, paths, with_leaf
-from quarry.models.tuning import Binning, Sample
+from quarry.models.tuning import Binning
 from quarry.operators import metrics as M
 from quarry.operators.features import ZScaler
 from quarry.operators.ordering import ordered_split
@@ -170,10 +171,7 @@ def regression_tree(spark: SparkSession, data_dir: str, color: str = "white", mi
     df = cut_lineage(_color_split(spark, data_dir, color))
     train = df.filter(F.col("split") == "train")
     binning = Binning.fit(train, WINE_MEASURES, [])
-    sample = Sample.take(train, binning, "sample_id", "quality")
-    full = grow(sample.codes, sample.label, np.ones(len(sample.label)), binning.categorical,
-                min_split=max(20, 2 * min_leaf), min_leaf=min_leaf)
-    tree = prune_numbers(full, complexity, float((sample.label ** 2).sum()))
+    tree = spark_trees.regression_tree(train, binning, F.col("quality"), complexity, max(20, 2 * min_leaf), min_leaf)
     return cut_lineage(with_leaf(df, tree, binning, "predicted")), tree, binning
 
 
