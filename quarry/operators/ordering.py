@@ -88,7 +88,7 @@ def _small(df: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
 
 def exact_cut(n_col: Column, numerator: int, denominator: int) -> Column:
     """floor(n * numerator / denominator) computed in integers."""
-    return F.floor((n_col.cast("long") * F.lit(numerator)) / F.lit(denominator)).cast("long")
+    return F.call_function("div", n_col.cast("long") * F.lit(numerator), F.lit(denominator))
 
 
 def prefix_sums(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.models.linear import fit_logistic
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 PREDICTORS = ["loyalty_years", "vehicles_covered", "premium_plan_ind", "mobile_app_user",
@@ -32,8 +33,11 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_id", fit.probability(churn_design()).alias("prob_churn"))
 
 
-def churn_logistic_scoring(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    scores = churn_scores(spark, data_dir)
+def churn_logistic_scoring(spark: SparkSession, data_dir: str, top: int = 5, path: str | None = None) -> DataFrame:
+    """The members likeliest to churn; the scores of all unlabelled members are written to ``path``."""
+    path = path or scratch_path(spark, "churn-scores")
+    churn_scores(spark, data_dir).write.parquet(path)
+    scores = spark.read.parquet(path)
     best = scores.orderBy(F.col("prob_churn").desc(), F.col("member_id")).limit(top).collect()
     rows = [(r["member_id"], r["prob_churn"], i + 1) for i, r in enumerate(best)]
     return spark.createDataFrame(rows, "member_id bigint, prob_churn double, rank int")

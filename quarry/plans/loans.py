@@ -225,7 +225,7 @@ def default_share_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = apps.groupBy("purpose", TARGET).agg(F.count(F.lit(1)).alias("n"))
     totals = apps.groupBy("purpose").agg(
         F.count(F.lit(1)).alias("_t"), F.avg(F.when(F.col(TARGET) == "yes", 1.0).otherwise(0.0)).alias("default_rate"))
-    return (counts.join(F.broadcast(totals) if False else totals, "purpose")
+    return (counts.join(totals, "purpose")
             .select("purpose", TARGET, "n", (F.col("n") / F.col("_t")).alias("share"), "default_rate"))
 
 
