@@ -86,20 +86,35 @@ def strict_spans(text: str) -> list[Span]:
 
 # ---------------------------------------------------------------------------- proposals
 
+# Tokens and numbers of any length are proposed. Each pattern can begin only once in a run, so that long
+# runs cost no more than short ones.
 GENERATORS = [
-    ("address", re.compile(r"[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,24}){0,4}")),
-    ("number", re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,29}(?![0-9])")),
-    ("number", re.compile(r"(?<![0-9])[0-9]{6,30}(?![0-9])")),
-    ("secret", re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,200}(?![A-Za-z0-9_-])")),
+    ("address", re.compile(r"[\w.%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}"
+                           r"(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]{1,24}){0,4}")),
+    ("number", re.compile(r"(?<![0-9])\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+")),
+    ("number", re.compile(r"(?<![0-9])[0-9]{6,}+")),
+    ("number", re.compile(r"(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")),
+    ("number", re.compile(r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
+    ("number", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+={0,2}")),
 ]
 CUES = [re.compile(p, re.I) for p in (
     r"\b(?:phone|tel|call|mobile|fax|cell)\b", r"\b(?:card|account|acct|iban|ssn|passport|insurance)\b",
-    r"\b(?:mail|e-mail|contact|write)\b", r"\b(?:token|key|secret|password|pwd|auth|api)\b",
-    r"\b(?:version|order|page|item|invoice|part|room|build|commit)\b")]
+    r"\b(?:mail|e-mail|contact|write)\b", r"(?:\b|_)(?:token|key|secret|password|pwd|auth|api)(?:\b|_)",
+    r"\b(?:version|order|page|item|invoice|part|room|build)\b",
+    r"\b(?:commit|revision|merge|sha1|sha256|md5|checksum|digest|hash)\b")]
 DATE = re.compile(r"\(?(?:[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2})(?:\D|\Z)")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 CONTEXT = 32
 
 
+def passes_iban(text: str) -> bool:
+    """Whether an account number has a right check number: the rest modulo 97 is 1, letters counting from 10."""
+    own = text.replace(" ", "")
+    return IBAN.fullmatch(own) is not None and int("".join(str(int(c, 36)) for c in own[4:] + own[:4])) % 97 == 1
+
+
 def proposals(text: str) -> list[Span]:
     return [(kind, *m.span()) for kind, pattern in GENERATORS for m in pattern.finditer(text)]
 
@@ -109,55 +124,89 @@ def describe(text: str, span: Span) -> list[float]:
     kind, a, b = span
     own, before = text[a:b], text[max(0, a - CONTEXT):a]
     digits = only_digits(own)
-    groups = re.findall(r"[0-9]+", own)
+    groups = [len(g) for g in re.findall(r"[0-9]+", own)] or [0]
+    words = [len(w) for w in re.findall(r"[A-Za-z]+", own)] or [0]
     letters = sum(c.isalpha() for c in own)
-    return [LEARNED_KINDS.index(kind), len(own), len(digits), letters, len(groups), max(map(len, groups), default=0),
-            own.count("."), own.count("-"), own.count(" "), own.count("("), float("@" in own),
+    return [LEARNED_KINDS.index(kind), len(own), len(digits), letters, len(groups), max(groups), groups[0], groups[-1],
+            min(groups), len(words), max(words), sum(c in "aeiou" for c in own) / max(letters, 1),
+            *[own.count(c) for c in ".- (/_"], float("@" in own),
             len(set(own)) / len(own), float(re.fullmatch(r"[0-9a-fA-F]+", own) is not None),
             float(13 <= len(digits) <= 19 and passes_luhn(digits)), float(DATE.match(own) is not None),
+            float(passes_iban(own)),
             sum(x.islower() != y.islower() for x, y in zip(own, own[1:])) / len(own),
             float(before[-1:] in ("'", '"', "=", ":")), float(before[-1:] == "+"),
+            # A proposal that continues on either side is a piece of something longer.
+            float(before[-1:] in tuple("/+-_")), float(text[b:b + 1] in tuple("/+=-_")),
             *[float(cue.search(before) is not None) for cue in CUES]]
 
 
-# Formats of the training examples, all made up: # is a digit, ? a small letter, * any letter or
-# digit, ~ a hexadecimal digit. Each line is (personal, words that may stand before, formats).
+# Formats of the examples, all made up: # is a digit, ? a small letter, ! a capital, * any letter or
+# digit, ^ a capital or digit, ~ a hexadecimal digit, / any letter, digit, slash or plus if two of them
+# come first; % stands for the check digits of an account number. Each line is (personal, words that may
+# stand before, formats). Every third format takes no part in training and serves to set the thresholds.
 EXAMPLES = [
-    (1, "write to|contact|mail|", "?????.???? @ ????.com;???? (at) ????? (dot) org;?????[at]????[dot]net;??????@?????"),
-    (1, "call|tel|phone|mobile|fax", "(###) ###-####;###-###-####;### ### ####;0## #######;0###/######;###.###.####"),
-    (1, "account|iban|ssn|passport|insurance", "###-##-####;## #### #### #### ####;##########;############"),
-    (1, "token =|api key:|secret:|password =|auth|", "~" * 40 + ";" + "~" * 32 + ";" + "*" * 24 + ";" + "*" * 36),
-    (0, "version|order|page|item|invoice|part|room|on|from|", "####-##-##;##.##.####;##/##/####;#######;######;"
-        "#.#.#####;##########;####-####;### ### ###;################;#### #### #### ####"),
-    (0, "at|see|on|the|", "??????? @ ##;? @ ???;@?????? @ ?????"),
-    (0, "commit|build|file|see|the|", "????????-??????-##;?????_??????_????_#;????-????-????-####;???????????????????#"),
+    (1, "write to|contact|mail|", [
+        "?????.???? @ ????.com", "???? (at) ????? (dot) org", "?????[at]????[dot]net", "??????@?????",
+        "????? (at) ???????.com", "??????.? [at] ????? [dot] org"]),
+    (1, "call|tel|phone|mobile|fax||||", [
+        "(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "(###)###-####", "### ###-####"]),
+    (1, "call|tel|phone|mobile|fax", ["0## #######", "0###/######", "0### ######", "0#### ######", "0## ### ## ##"]),
+    (1, "account|ssn|passport|insurance|||", ["###-##-####"]),
+    (1, "account|iban|passport|insurance", ["## #### #### #### ####", "##########", "############"]),
+    (1, "account|iban|pay to|||", [
+        "DE%################", "GB% !!!! #### #### #### ##", "FR% #### #### #### #### #### ###", "NL%!!!!##########",
+        "ES% #### #### #### #### ####", "GB%!!!!##############"]),
+    (1, "token =|api key:|secret:|password =|auth||||", [
+        "~" * 40, "*" * 24, "~" * 32, "/" * 40, "*" * 36, "/" * 64, "??_****" + "*" * 30, "/" * 43 + "=",
+        "/" * 86 + "==", "^" * 20, "~" * 64, "*" * 300, "*" * 20, "^" * 24, "/" * 200, "^" * 32]),
+    (0, "version|order|page|item|invoice|part|room|on|from|", [
+        "####-##-##", "##.##.####", "##/##/####", "#######", "######", "#.#.#####", "##########", "####-####",
+        "### ### ###", "################", "#### #### #### ####", "####-##-## ##", "# ## # ### ## # ## ### # ##",
+        "#### #### #### #### #### ####", "##-##-##-##-##", "###,###,###", "####/##/##", "####-#### ####-####",
+        "###-#-##-######-#", "###-##-#####-##-#", "#-###-#####-#", "#-####-####-#", "###-#-#####-###-#"]),
+    (0, "at|see|on|the|", ["??????? @ ##", "? @ ???", "@?????? @ ?????"]),
+    (0, "commit|revision|merge|sha1|checksum|digest", ["~" * 40, "~" * 64, "~" * 32]),
+    (0, "build|file|see|the|in|", [
+        "????????-??????-##", "?????_??????_????_#", "????-????-????-####", "???????????????????#",
+        "????/?????/??????_##", "/????/????????/????#/????", "????-##-??????-????????", "?????????/####/##/????-?????",
+        "?????+??????+????????+##", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~",
+        "/???/????/????????/??????#", "????/???????/????_?#/??????", "/????/???/????##/???/?????",
+        "?????-#/???/????/???????/??????/????"]),
 ]
 FILLER = "the of and from with was this that other many people where in to for by on le la und der el los".split()
 
 
 def compose(pattern: str, rng: random.Random) -> str:
     letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    pools = {"#": digits, "?": letters, "~": digits + "abcdef", "*": letters + letters.upper() + digits}
-    return "".join(rng.choice(pools[c]) if c in pools else c for c in pattern)
-
-
-def training_rows(n: int = 6000, seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, labels and kinds of the proposals in composed sentences."""
-    rng, x, y, kinds = random.Random(seed), [], [], []
-    for _ in range(n):
+    both = letters + letters.upper() + digits
+    pools = {"#": digits, "?": letters, "!": letters.upper(), "~": digits + "abcdef", "*": both,
+             "^": letters.upper() + digits}
+    if pattern.startswith("//"):
+        pools["/"] = both + "/+"
+    own = "".join(rng.choice(pools[c]) if c in pools else c for c in pattern)
+    return next(t for t in (own.replace("%", f"{i:02}") for i in range(2, 99)) if passes_iban(t)) if "%" in own else own
+
+
+def example_rows(calibrating: bool, n: int = 5000, seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features and labels of the proposals in composed sentences, and the numbers of these sentences."""
+    rng, x, y, sentences = random.Random(f"{seed} {calibrating}"), [], [], []
+    for sentence in range(n):
         label, cues, formats = rng.choice(EXAMPLES)
-        own = compose(rng.choice(formats.split(";")), rng)
+        chosen = [f for i, f in enumerate(formats) if (i % 3 == 2) == calibrating]
+        if not chosen:
+            continue
+        own = compose(rng.choice(chosen), rng)
         quote = rng.choice(["", "", '"'])
         words = [rng.choice(FILLER) for _ in range(rng.randint(0, 5))] + [rng.choice(cues.split("|"))]
         head = " ".join(w for w in words if w) + " " + quote
-        text = head + own + quote + " " + rng.choice(FILLER)
+        text = head + own + quote + rng.choice([" ", ". ", ", "]) + rng.choice(FILLER)
         for span in proposals(text):
             overlap = min(span[2], len(head) + len(own)) - max(span[1], len(head))
             if overlap > 0:
                 x.append(describe(text, span))
-                y.append(float(label and overlap >= 0.9 * max(len(own), span[2] - span[1])))
-                kinds.append(LEARNED_KINDS.index(span[0]))
-    return np.array(x), np.array(y), np.array(kinds)
+                y.append(float(label and overlap >= 0.97 * max(len(own), span[2] - span[1])))
+                sentences.append(sentence)
+    return np.array(x), np.array(y), np.array(sentences)
 
 
 @dataclass
@@ -184,16 +233,21 @@ class SpanModel:
 
 @lru_cache(maxsize=1)
 def trained_model(min_precision: float = MIN_PRECISION) -> SpanModel:
-    """Fit on two thirds of the examples; the rest sets the lowest threshold of each kind that
-    reaches ``min_precision`` there and above."""
-    x, y, kinds = training_rows()
-    held = np.arange(len(y)) % 3 == 0
-    trees = BoostedTrees().fit(x[~held], y[~held])
-    p, thresholds = trees.probabilities(x[held]), np.ones(len(LEARNED_KINDS))
+    """Fit on two thirds of the formats; the others set the lowest threshold of each kind, from
+    one half, at and above which ``min_precision`` of the accepted proposals are personal."""
+    x, y, _ = example_rows(calibrating=False)
+    trees = BoostedTrees(depth=4).fit(x, y)
+    x, y, sentences = example_rows(calibrating=True)
+    p, thresholds = trees.probabilities(x), np.ones(len(LEARNED_KINDS))
+    # Only the likeliest of overlapping proposals can be accepted.
+    order = np.lexsort((-p, sentences))
+    best = order[np.unique(sentences[order], return_index=True)[1]]
+    p, y, kinds = p[best], y[best], x[best, 0]
     for k in range(len(LEARNED_KINDS)):
-        own = np.flatnonzero(kinds[held] == k)
+        own = np.flatnonzero(kinds == k)
         own = own[np.argsort(-p[own], kind="stable")]
-        precise = np.cumsum(y[held][own]) / np.arange(1, len(own) + 1) >= min_precision
+        precise = np.cumsum(y[own]) / np.arange(1, len(own) + 1) >= min_precision
+        precise &= np.append(np.diff(p[own]) < 0, True)  # equal scores are accepted together
         if precise.any():
             thresholds[k] = max(0.5, p[own][np.flatnonzero(precise)[-1]])
     return SpanModel(trees, thresholds)
