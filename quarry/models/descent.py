@@ -50,3 +50,45 @@ def minimise(fun, x0: np.ndarray, max_iter: int = 200, m: int = 10, tol: float =
             return x
     warnings.warn(f"stopped after {max_iter} steps before reaching a minimum", stacklevel=2)
     return x
+
+
+def minimise_each(fun, x0: np.ndarray, max_iter: int = 200, m: int = 10, tol: float = 1e-3) -> np.ndarray:
+    """Minimise many functions at once, one per row of ``x0``, by limited-memory BFGS with backtracking.
+
+    ``fun(x, which)`` returns the values and gradients of the functions ``which`` at the rows of ``x``, all
+    from one pass. A function takes part until its gradient has shrunk to ``tol`` times its first length.
+    """
+    x = x0.copy()
+    f, g = fun(x, np.arange(len(x)))
+    first = np.linalg.norm(g, axis=1)
+    steps, bends, scale = np.zeros((m, *x.shape)), np.zeros((m, *x.shape)), np.zeros((m, len(x)))
+    at = np.flatnonzero(first > 0)
+    for _ in range(max_iter):
+        if not len(at):
+            return x
+        d, shares = -g[at], []
+        for s, y, r in zip(steps[:, at], bends[:, at], scale[:, at]):  # the latest first
+            shares.append(r * (s * d).sum(axis=1))
+            d -= shares[-1][:, None] * y
+        width = scale[0, at] * (bends[0, at] ** 2).sum(axis=1)
+        d /= np.where(width > 0, width, 1.0)[:, None]
+        for s, y, r, share in reversed(list(zip(steps[:, at], bends[:, at], scale[:, at], shares))):
+            d += (share - r * (y * d).sum(axis=1))[:, None] * s
+        slope, size = (g[at] * d).sum(axis=1), np.ones(len(at))
+        f_new, g_new, trying = f[at], g[at], np.arange(len(at))
+        while len(trying):
+            f_new[trying], g_new[trying] = fun(x[at[trying]] + size[trying, None] * d[trying], at[trying])
+            # Values are sums over many rows and carry their rounding.
+            most = f[at] + 1e-4 * size * slope + 1e-7 * np.abs(f[at])
+            trying = trying[(f_new > most)[trying] & (size[trying] >= 1e-10)]
+            size[trying] *= 0.5
+        s, y = size[:, None] * d, g_new - g[at]
+        bend = (s * y).sum(axis=1)
+        for kept, new in ((steps, s), (bends, y), (scale, np.where(bend > 0, 1 / np.where(bend > 0, bend, 1.0), 0.0))):
+            kept[1:, at] = kept[:-1, at]
+            kept[0, at] = new
+        x[at], f[at], g[at] = x[at] + s, f_new, g_new
+        at = at[np.linalg.norm(g_new, axis=1) > tol * first[at]]
+    if len(at):
+        warnings.warn(f"{len(at)} functions stopped after {max_iter} steps before reaching a minimum", stacklevel=2)
+    return x

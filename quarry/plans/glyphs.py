@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.models.svm import fit_one_vs_rest, fourier_features, standardised_array
-from quarry.operators.features import ZScaler
+from quarry.models.svm import Inputs, OneVsRestSVM, fit_one_vs_rest
 from quarry.operators.ordering import ordered_split, row_number
 from quarry.session import cut_lineage
 from quarry.sources.tables import GLYPH_FEATURES, read_table
@@ -22,21 +21,20 @@ def glyphs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_split(read_table(spark, data_dir, "glyph_features"), ["glyph_id"], 0.8)
 
 
-def linear_inputs(df: DataFrame, train: DataFrame) -> DataFrame:
-    scaler = ZScaler.fit(train, GLYPH_FEATURES)
-    return standardised_array(df, GLYPH_FEATURES, scaler.mean, scaler.sd)
+def linear_inputs(train: DataFrame) -> Inputs:
+    return Inputs.linear(train, GLYPH_FEATURES)
 
 
-def rbf_inputs(df: DataFrame, train: DataFrame) -> DataFrame:
-    scaler = ZScaler.fit(train, GLYPH_FEATURES)
-    return fourier_features(df, GLYPH_FEATURES, FOURIER_DIMS, GAMMA, SEED, scaler.mean, scaler.sd)
+def rbf_inputs(train: DataFrame) -> Inputs:
+    return Inputs.gaussian(train, GLYPH_FEATURES, FOURIER_DIMS, GAMMA, SEED)
 
 
 def _fit_and_score(df: DataFrame, cost: float, inputs) -> DataFrame:
-    df = cut_lineage(inputs(df, df.filter(F.col("split") == "train")))
-    model = fit_one_vs_rest(df.filter(F.col("split") == "train"), "letter", cost)
-    return model.predict(df.filter(F.col("split") == "test")).select(
-        "glyph_id", F.col("letter").alias("actual"), "predicted")
+    df = cut_lineage(df)
+    train = df.filter(F.col("split") == "train")
+    model = fit_one_vs_rest(train, "letter", inputs(train), [cost])[0]
+    return df.filter(F.col("split") == "test").select(
+        "glyph_id", F.col("letter").alias("actual"), model.label().alias("predicted"))
 
 
 def glyph_linear_svm(spark: SparkSession, data_dir: str, cost: float = 1.0) -> DataFrame:
@@ -54,27 +52,24 @@ def agreement_table(predictions: DataFrame) -> DataFrame:
             .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy())))
 
 
-def _accuracy(df: DataFrame) -> float:
-    return df.agg(F.avg((F.col("letter") == F.col("predicted")).cast("double"))).first()[0]
+def _accuracies(df: DataFrame, models: list[OneVsRestSVM]) -> list[float]:
+    return list(df.agg(*[F.avg((F.col("letter") == m.label()).cast("double")) for m in models]).first())
 
 
 def glyph_svm_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = glyphs(spark, data_dir)
+    df = cut_lineage(glyphs(spark, data_dir))
     train = df.filter(F.col("split") == "train").drop("split")
     # Within training glyphs the last 20% by id validate; test glyphs never take part.
     fitted = train.count()
     fitted -= fitted // 5
-    inner = (row_number(train, ["glyph_id"], name="_row")
-             .withColumn("part", F.when(F.col("_row") <= fitted, "fit").otherwise("validation")).drop("_row"))
-    inner = cut_lineage(rbf_inputs(inner, inner.filter(F.col("part") == "fit")))
-    results = []
-    for cost in COSTS:
-        model = fit_one_vs_rest(inner.filter(F.col("part") == "fit"), "letter", cost)
-        results.append((cost, _accuracy(model.predict(inner.filter(F.col("part") == "validation")))))
+    inner = cut_lineage(row_number(train, ["glyph_id"], name="_row")
+                        .withColumn("part", F.when(F.col("_row") <= fitted, "fit").otherwise("validation")).drop("_row"))
+    fit = inner.filter(F.col("part") == "fit")
+    models = fit_one_vs_rest(fit, "letter", rbf_inputs(fit), COSTS)
+    results = list(zip(COSTS, _accuracies(inner.filter(F.col("part") == "validation"), models)))
     best_cost = min(results, key=lambda r: (-r[1], r[0]))[0]
-    full = cut_lineage(rbf_inputs(df, train))
-    model = fit_one_vs_rest(full.filter(F.col("split") == "train"), "letter", best_cost)
-    test_acc = _accuracy(model.predict(full.filter(F.col("split") == "test")))
+    best = fit_one_vs_rest(train, "letter", rbf_inputs(train), [best_cost])
+    test_acc = _accuracies(df.filter(F.col("split") == "test"), best)[0]
     rows = [(c, a, c == best_cost, test_acc if c == best_cost else None) for c, a in results]
     return spark.createDataFrame(rows, "cost double, validation_accuracy double, best boolean, "
                                        "test_accuracy double")
