@@ -123,8 +123,11 @@ def _total(blocks: DataFrame, inputs: Inputs, size: int, add: Callable[[np.ndarr
 
 
 def fit_one_vs_rest(train: DataFrame, label: str, inputs: Inputs, costs: Sequence[float],
-                    max_iter: int = 200) -> list[OneVsRestSVM]:
-    """One-vs-rest L2-loss SVMs, one for each of ``costs``, from common passes over the rows."""
+                    max_iter: int = 200, tol: float = 1e-3) -> list[OneVsRestSVM]:
+    """One-vs-rest L2-loss SVMs, one for each of ``costs``, from common passes over the rows.
+
+    A class is done when its gradient has shrunk to ``tol`` times its first length.
+    """
     labels = sorted(r[0] for r in train.select(label).distinct().collect())
     blocks, k, width = _blocks(train, label, labels, inputs), len(labels), inputs.width
 
@@ -162,5 +165,5 @@ def fit_one_vs_rest(train: DataFrame, label: str, inputs: Inputs, costs: Sequenc
         gradient = (small + sums[len(which):].reshape(-1, width)) / n
         return value, turn(gradient, which, turns.transpose(0, 2, 1))
 
-    found = minimise_each(fun, np.zeros((len(costs) * k, width)), max_iter).reshape(len(costs), k, width)
+    found = minimise_each(fun, np.zeros((len(costs) * k, width)), max_iter, tol=tol).reshape(len(costs), k, width)
     return [OneVsRestSVM(inputs, labels, w @ own) for w, own in zip(found, turns)]

@@ -29,16 +29,17 @@ def rbf_inputs(train: DataFrame) -> Inputs:
     return Inputs.gaussian(train, GLYPH_FEATURES, FOURIER_DIMS, GAMMA, SEED)
 
 
-def _fit_and_score(df: DataFrame, cost: float, inputs) -> DataFrame:
+def _fit_and_score(df: DataFrame, cost: float, inputs, tol: float = 1e-3) -> DataFrame:
     df = cut_lineage(df)
     train = df.filter(F.col("split") == "train")
-    model = fit_one_vs_rest(train, "letter", inputs(train), [cost])[0]
+    model = fit_one_vs_rest(train, "letter", inputs(train), [cost], tol=tol)[0]
     return df.filter(F.col("split") == "test").select(
         "glyph_id", F.col("letter").alias("actual"), model.label().alias("predicted"))
 
 
 def glyph_linear_svm(spark: SparkSession, data_dir: str, cost: float = 1.0) -> DataFrame:
-    return _fit_and_score(glyphs(spark, data_dir), cost, linear_inputs)
+    # Few inputs make light passes, so the minimum can be found more closely.
+    return _fit_and_score(glyphs(spark, data_dir), cost, linear_inputs, tol=1e-5)
 
 
 def glyph_rbf_svm(spark: SparkSession, data_dir: str, cost: float = 1.0) -> DataFrame:
