@@ -5,10 +5,11 @@ takes the ``PICKED`` least five-word runs under its own hash, with repeated runs
 by their occurrence number, and keeps them in text order. Two texts share a sketch with a
 probability that falls with their edit distance, also when words are only moved around.
 
-Texts that share a sketch are candidates. Each one is aligned with the least text of its
-bucket, never all with all, so a group of n copies costs about n alignments. Alignments run
-in a band as wide as the allowed distance, one machine operation for many cells. Links are
-joined to classes. Sketches are random: of the pairs whose words are alike to the accepted degree, and
+Texts that share a sketch are candidates. Each one is first aligned with the least text of its
+bucket, so a group of n copies costs about n alignments. Links are joined to classes. Texts of a
+bucket that are then still in different classes are compared with each other too, unless the
+numbers of their words alone rule a link out. Alignments run in a band as wide as the allowed
+distance, one machine operation for many cells. Sketches are random: of the pairs whose words are alike to the accepted degree, and
 differ in scattered places, about nineteen in twenty share one.
 """
 
@@ -16,14 +17,16 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graphs import components
-from quarry.llm.words import mix, slices, split_words, string_hashes, window_hashes
+from quarry.llm.words import Words, mix, slices, split_words, string_hashes, window_hashes
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
@@ -35,6 +38,13 @@ SIMILARITY = 0.85
 SLICE = 1 << 20
 # Candidates aligned with one copy of their bucket's least text.
 PER_COPY = 200
+# Words are counted in this many groups to rule out links.
+BINS = 1024
+SPACES = "[" + "".join(c for c in map(chr, range(0x3001)) if c.isspace()) + "]"
+# Texts of a large bucket are compared in blocks of about this many.
+BLOCK = 1000
+# Alignments of a text with other classes of a bucket in the first attempt; later ones take more.
+TRIES = 1
 
 
 # ----------------------------------------------------------------------------- sketches
@@ -100,6 +110,29 @@ def sketches(texts: pa.Array, n_sketches: int = SKETCHES, picked: int = PICKED)
     return out
 
 
+def word_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of words of each text, and how many (up to 255) fall into each of ``BINS`` groups.
+
+    Words are those that alignment sees, which also end at white space beyond ASCII.
+    """
+    texts, owner, ids, vocab = len(words.starts) - 1, words.owners, words.ids, words.vocab
+    if pc.any(pc.match_substring_regex(vocab, SPACES)).as_py():
+        parts = [w.split() for w in vocab.to_pylist()]
+        sizes = np.array([len(p) for p in parts], np.int64)
+        own, vocab = sizes[ids], pa.array([w for p in parts for w in p], pa.string())
+        owner = np.repeat(owner, own)
+        ids = np.arange(len(owner)) + np.repeat((np.cumsum(sizes) - sizes)[ids] - (np.cumsum(own) - own), own)
+    # The length and the first bytes of a word choose its group.
+    ends = np.frombuffer(vocab.buffers()[1], np.int32)[vocab.offset:vocab.offset + len(vocab) + 1].astype(np.int64)
+    letters = np.append(np.frombuffer(vocab.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8)).astype(np.uint64)
+    group = np.diff(ends).astype(np.uint64)
+    for k in range(8):
+        group = group * np.uint64(0x100000001B3) + np.where(ends[:-1] + k < ends[1:], letters[ends[:-1] + k], np.uint64(0))
+    bins = (mix(group) % np.uint64(BINS)).astype(np.int64)
+    counts = np.bincount(owner * BINS + bins[ids], minlength=texts * BINS).reshape(texts, BINS)
+    return counts.sum(axis=1), np.minimum(counts, 255).astype(np.uint8)
+
+
 # ---------------------------------------------------------------------------- alignment
 
 def word_places(words: list[str]) -> dict[str, list[int] | int]:
@@ -178,15 +211,125 @@ def sketch_table(docs: DataFrame) -> DataFrame:
 
 
 def candidates(table: DataFrame) -> DataFrame:
-    """(node, pivot): texts that share a sketch with a lesser text, the least of their bucket."""
+    """(bucket, node, pivot, held): texts that share a sketch, with the least and the number of texts of their bucket.
+
+    Of buckets with the same texts one is kept.
+    """
     buckets = cut_lineage(table.select("node", F.posexplode("sketches").alias("place", "sketch"))
                           .where("sketch != 0").select("node", F.xxhash64("place", "sketch").alias("bucket")))
-    pivots = (buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    return buckets.join(pivots, "bucket").where("node != pivot").select("node", "pivot").distinct()
+    pivots = (buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("held"),
+                                            F.bit_xor(F.xxhash64("node")).alias("texts"))
+              .where("held > 1").dropDuplicates(["pivot", "held", "texts"]).drop("texts"))
+    return cut_lineage(buckets.join(pivots, "bucket"))
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Texts of buckets with several classes, dealt into blocks so that texts of different classes meet.
+
+    The largest class of a bucket meets all others, and these meet each other. Texts of side 0 are to be
+    compared with those of side 1, and those of side 2 with each other.
+    """
+    mixed = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+             .groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("total"))
+             .where("total > main.size")
+             .select("bucket", F.col("main.root").alias("main"), F.ceil(F.col("main.size") / BLOCK).alias("mains"),
+                     F.ceil((F.col("total") - F.col("main.size")) / BLOCK).alias("others")))
+    dealt = placed.join(mixed, "bucket").withColumn(
+        "part", F.expr("pmod(xxhash64(node), if(root = main, mains, others))"))
+    return dealt.withColumn("at", F.explode(F.expr("""
+        if(root = main,
+           transform(sequence(0L, others - 1), q -> struct(0 AS kind, part AS i, q AS j, 0 AS side)),
+           concat(transform(sequence(0L, mains - 1), p -> struct(0 AS kind, p AS i, part AS j, 1 AS side)),
+                  transform(sequence(0L, others - 1), q -> struct(1 AS kind, least(part, q) AS i, greatest(part, q) AS j,
+                                                                  if(part = q, 2, if(part < q, 0, 1)) AS side))))"""))
+    ).select(F.xxhash64("bucket", "at.kind", "at.i", "at.j").alias("block"), "at.side", "node", "root",
+             (F.col("node") == F.col("pivot")).alias("tried"))
+
+
+def _grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``column``, which come one after the other."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]):
+            if held and values[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = values[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def possible_links(block: pa.Table, similarity: float, tries: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Places of texts of different classes that may be linked, and whether some pairs were put off.
+
+    An edit changes at most two word counts by one, so counts that differ more rule a link out. Each text is paired
+    with the ``tries`` most similar ones of classes that are larger than its own.
+    """
+    root = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
+    side, tried, n = (block[c].to_numpy() for c in ("side", "tried", "n"))
+    counts = np.frombuffer(b"".join(block["counts"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    order = np.argsort(n, kind="stable")
+    limit = ((1 - similarity) * n[order] + 1e-9).astype(np.int64)
+    ends = np.searchsorted(n[order] - limit, n[order], side="right")
+    found = [np.zeros((3, 0), np.int64)]
+    for i, a in enumerate(order):
+        if tried[a]:
+            continue
+        b = order[i + 1:ends[i]]
+        open_ = (root[b] != root[a]) & ~tried[b] & ((side[b] != side[a]) | (side[a] == 2))
+        b, most = b[open_], 2 * limit[i + 1:ends[i]][open_]
+        apart = np.abs(counts[b] - counts[a]).sum(axis=1)
+        b, apart = b[apart <= most], apart[apart <= most]
+        found.append(np.stack([np.full(len(b), a), b, apart]))
+    a, b, apart = np.concatenate(found, axis=1)
+    size = np.bincount(root)
+    swap = (size[root[a]] > size[root[b]]) | ((size[root[a]] == size[root[b]]) & (root[a] > root[b]))
+    a, b = np.where(swap, b, a), np.where(swap, a, b)
+    order = np.lexsort((b, apart, a))
+    a, b = a[order], b[order]
+    near = np.arange(len(a)) - np.searchsorted(a, a) < tries
+    return a[near], b[near], not near.all()
+
+
+def further_candidates(placed: DataFrame, texts: DataFrame, similarity: float, tries: int) -> DataFrame:
+    """(node, pivot, more): texts of a bucket that are in different classes and may yet be linked.
+
+    ``placed`` has the texts of all buckets with a number for their class, ``root``. ``more`` tells that others were
+    put off.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            n, counts = word_counts(split_words(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(n), pa.array(
+                [row.tobytes() for row in counts], pa.binary())], ["node", "n", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _grouped(batches, "block"):
+            a, b, more = possible_links(block, similarity, tries)
+            if len(a):
+                node = block["node"].combine_chunks()
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b)),
+                                                  pa.array(np.full(len(a), more))], ["node", "pivot", "more"])
+
+    counted = texts.select("node", "text").mapInArrow(count, "node binary, n long, counts binary")
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (_blocks(placed).join(counted, "node").repartition(parts, "block").sortWithinPartitions("block")
+            .mapInArrow(run, "node binary, pivot binary, more boolean")
+            .groupBy("node", "pivot").agg(F.max("more").alias("more")))
+
+
+def shared_texts(shared: DataFrame, docs: DataFrame, table: DataFrame) -> DataFrame:
+    """(node, text) for the texts in ``shared``."""
+    # One row stands for all copies of a text, chosen before any text is moved.
+    chosen = table.join(shared.select("node").distinct(), "node").select("node", F.col("first").alias("key"))
+    return cut_lineage(docs.join(chosen, ["node", "key"]).dropDuplicates(["node"]).select("node", "text"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, table: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The (node, pivot) pairs whose edit similarity over words reaches ``similarity``.
 
     A pivot's text meets its candidates in groups of about ``PER_COPY``, however many there are.
@@ -196,12 +339,8 @@ def verified(pairs: DataFrame, docs: DataFrame, table: DataFrame, similarity: fl
     roles = dealt.select(F.col("node").alias("of"), "pivot", "part", F.lit(1).alias("role")).union(
         sizes.select(F.col("pivot").alias("of"), "pivot", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)),
                      F.lit(0)))
-    needed = roles.select(F.col("of").alias("node")).distinct()
-    # One row stands for all copies of a text, chosen before any text is moved.
-    chosen = table.join(needed, "node").select("node", F.col("first").alias("key"))
-    texts = docs.join(chosen, ["node", "key"]).dropDuplicates(["node"]).select(F.col("node").alias("of"), "text")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (roles.join(texts, "of").repartition(parts, "pivot", "part")
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (roles.join(texts.withColumnRenamed("node", "of"), "of").repartition(parts, "pivot", "part")
             .sortWithinPartitions("pivot", "part", "role", "of"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,14 +383,28 @@ def _classes(named: DataFrame, similarity: float) -> DataFrame:
     """(node, kept_key, kept_node): for each distinct text, the row that stands for its class."""
     plain = named.select(F.col("_key").alias("key"), F.col("_node").alias("node"), F.col("_text").alias("text"))
     table = cut_lineage(sketch_table(plain))
-    links = verified(candidates(table), plain, table, similarity)
     names = table.select("node", name_of(F.col("first"), F.col("node")).alias("name"))
-    links = (links.join(names, "node").select(F.col("name").alias("a"), F.col("pivot").alias("node"))
-             .join(names, "node").select("a", F.col("name").alias("b")))
+
+    shared = candidates(table)
+    texts = shared_texts(shared, plain, table)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return (verified(pairs, texts, similarity).join(names, "node")
+                .select(F.col("name").alias("a"), F.col("pivot").alias("node"))
+                .join(names, "node").select("a", F.col("name").alias("b")))
+
     # The least name of a class belongs to the row that is kept, so members need not be gathered to find it.
-    roots = components(links).select(F.col("a").alias("name"), F.col("b").alias("root"))
-    root = F.coalesce("root", "name")
-    return names.join(roots, "name", "left").select("node", key_in(root).alias("kept_key"),
+    roots = components(links(shared.where("node != pivot").select("node", "pivot").distinct()))
+    root, tries, more = F.coalesce("b", "name"), TRIES, True
+    while more:
+        classes = names.join(roots.withColumnRenamed("a", "name"), "name", "left").select("node", F.xxhash64(root).alias("root"))
+        placed = shared.where("held > 2").join(classes, "node")
+        pairs = cut_lineage(further_candidates(placed, texts, similarity, tries))
+        more = pairs.agg(F.max("more")).first()[0]
+        if more is not None:  # there are pairs
+            roots = components(roots.union(links(pairs.drop("more"))))
+        tries *= 64
+    return names.join(roots.withColumnRenamed("a", "name"), "name", "left").select("node", key_in(root).alias("kept_key"),
                                                     F.substring(root, 9, 16).alias("kept_node"))
 
 

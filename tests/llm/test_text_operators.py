@@ -225,6 +225,24 @@ def test_near_duplicates_form_classes(spark, docs, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_texts_far_from_the_least_of_their_bucket_are_linked(spark, monkeypatch):
+    """Made-up texts of one bucket: a chain in which only neighbours are alike, and some unlike all others."""
+    rng = random.Random(8)
+    chain = [[f"w{i}" for i in range(100)]]
+    for k in range(1, 9):
+        chain.append([f"new{k}\u2003{i}" if i // 5 == 2 * k else w for i, w in enumerate(chain[-1])])
+    texts = [" ".join(t) for t in chain] + [words(rng, 100) for _ in range(8)]
+    rng.shuffle(texts)
+    monkeypatch.setattr(near_duplicates, "sketches", lambda texts: np.ones((len(texts), 1), np.uint64))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    chained = [i for i, t in enumerate(texts) if "w0 " in t]
+    want = {i: chained[0] if i in chained else i for i in range(len(texts))}
+    for block, tries in ((1000, 8), (3, 1)):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        monkeypatch.setattr(near_duplicates, "TRIES", tries)
+        assert {r["key"]: r["class_id"] for r in near_duplicates.duplicate_classes(table).collect()} == want
+
+
 def test_toxicity_on_held_out_labels(spark, docs, sf_medium):
     rng, rows = random.Random(7), []
     for i in range(600):
